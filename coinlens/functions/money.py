@@ -56,3 +56,8 @@ def percent_or_null(num: Column, den: Column, scale: int = 2, out: T.DataType =
 def round_money(col: Column) -> Column:
     """Round half up to cents and type as money."""
     return F.round(col, 2).cast(MONEY)
+
+
+def mean_money(total: Column, count: Column, out: T.DataType = MONEY) -> Column:
+    """``round(total / count, 2)`` half up, exact for money totals; null when count is 0."""
+    return F.round(F.try_divide(total.cast(WIDE), count.cast("decimal(20,0)")), 2).cast(out)
