@@ -326,3 +326,11 @@ FROM ledger
 WHERE date BETWEEN DATE '{month_start(shift_month(DEFAULT_AS_OF[:7], -1))}'
                AND DATE '{month_end(shift_month(DEFAULT_AS_OF[:7], -1))}'
 """
+
+
+def delete_transactions(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Remove ledger rows matched by a request on both id and owner.
+
+    Corrections pointing at removed rows live in their own table and stay."""
+    keys = requests.select("id", "user_id").distinct()
+    return ledger.join(keys, ["id", "user_id"], "left_anti")
