@@ -38,6 +38,7 @@ FALLBACK_CATEGORY = "Miscellaneous"
 TOKEN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 VOCABULARY_SIZE = 100
 MAX_ITERATIONS = 200
+ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def english_stop_words() -> list[str]:
@@ -92,11 +93,22 @@ def feature_stages(terms: list[str], idf: list[float], stop_words: list[str]) ->
     ]
 
 
+def vocabulary_terms(text: F.Column, words: list[str]) -> F.Column:
+    """Sorted vocabulary tokens of a description (a map-side expression)."""
+    vocab = F.array(*[F.lit(w) for w in words])
+    return F.sort_array(F.filter(tokens(text), lambda t: F.array_contains(vocab, t)))
+
+
 def train_category_model(
     ledger: DataFrame, model_path: str | None = None, stop_words: list[str] | None = None
 ) -> tuple[DataFrame, PipelineModel | None]:
     """Fit one classifier for all users on the training set.
 
+    Rows with the same vocabulary terms and label have the same features, so
+    the fit runs on one row per (terms, label) weighted by its row count; with
+    instance weights the objective, and so the model, is the same as on the
+    raw rows, while each optimiser pass reads a far smaller table.
+
     Returns (rows per category, model).  No model is fitted or saved when the
     training set has fewer than two categories."""
     stop_words = english_stop_words() if stop_words is None else stop_words
@@ -112,14 +124,24 @@ def train_category_model(
     idf = [math.log((1 + n) / (1 + r["df"])) + 1 for r in vocab]
     if not words:
         return per_category, None
+    compact = (
+        rows.select(vocabulary_terms(F.col("description"), words).alias("_key"), "category")
+        .groupBy("_key", "category")
+        .agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+        .select(F.concat_ws(" ", "_key").alias("description_text"), "category", "_weight")
+    )
     stages = feature_stages(words, idf, stop_words) + [
         StringIndexer(inputCol="category", outputCol="_label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="_label", predictionCol="_prediction",
-                           maxIter=MAX_ITERATIONS, regParam=1.0 / n, elasticNetParam=0.0,
-                           standardization=False, family="multinomial"),
+                           weightCol="_weight", maxIter=MAX_ITERATIONS, regParam=1.0 / n,
+                           elasticNetParam=0.0, standardization=False, family="multinomial"),
     ]
-    data = rows.withColumn("description_text", F.col("description"))
-    model = Pipeline(stages=stages).fit(data)
+    compact = compact.cache()
+    # The optimiser makes one pass per iteration: size partitions to the
+    # compact table, not to the ledger it came from.
+    parts = max(1, math.ceil(compact.count() / ROWS_PER_TRAINING_PARTITION))
+    model = Pipeline(stages=stages).fit(compact.coalesce(parts))
+    compact.unpersist()
     if model_path is not None:
         model.write().overwrite().save(model_path)
     return per_category, model
