@@ -111,7 +111,11 @@ def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None
     which expenses raise alerts (all by default); all of them count as spend.
     """
     keys = ["user_id", "category", "_mkey"]
-    expenses = ledger.filter((F.col("amount") < 0) & F.col("category").isNotNull()).select(
+    # A row without an entry time has no place in the entry order: it neither
+    # counts toward spend nor raises an alert.
+    expenses = ledger.filter(
+        (F.col("amount") < 0) & F.col("category").isNotNull() & F.col("created_at").isNotNull()
+    ).select(
         "id", "user_id", "category", "amount", "date", "created_at"
     )
     limits = budgets.filter(F.col("limit_amount") != 0).select(

@@ -84,7 +84,11 @@ def _budget_alert_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupSt
 def budget_alert_stream(ledger: DataFrame, budgets: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Alerts raised as expenses arrive (a streaming DataFrame)."""
     keys = ["user_id", "category", "_mkey"]
-    expenses = ledger.filter((F.col("amount") < 0) & F.col("category").isNotNull()).select(
+    # A row without an entry time has no place in the entry order: it neither
+    # counts toward spend nor raises an alert.
+    expenses = ledger.filter(
+        (F.col("amount") < 0) & F.col("category").isNotNull() & F.col("created_at").isNotNull()
+    ).select(
         "id", "user_id", "category", "amount", "date", "created_at"
     )
     limits = budgets.filter(F.col("limit_amount") != 0).select(
