@@ -25,24 +25,29 @@ def group_positions(
     """Add ``name``: 1-based position of each row in its group ordered by
     ``lead_col`` then ``tie_cols`` (all ascending, or all descending).
 
-    ``lead_col`` must be non-null; it should have many distinct values per
-    group (a date does), which bounds the size of each numbering slice.
+    ``lead_col`` should have many distinct values per group (a date does),
+    which bounds the size of each numbering slice.  Rows whose ``lead_col`` is
+    null come last, in either direction.
     """
     def order(col: str) -> Column:
-        return F.col(col).desc() if descending else F.col(col).asc()
+        return F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
 
     slices = df.groupBy(*group_cols, lead_col).agg(F.count(F.lit(1)).alias("_slice_rows"))
     before = Window.partitionBy(*group_cols).orderBy(order(lead_col)).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = slices.select(
-        *group_cols,
-        lead_col,
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+        F.col(lead_col).alias("_lead"),
         F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_offset"),
     )
+    same_slice = [df[lead_col].eqNullSafe(offsets["_lead"])] + [
+        df[c].eqNullSafe(offsets[f"_g_{c}"]) for c in group_cols
+    ]
     within = Window.partitionBy(*group_cols, lead_col).orderBy(*[order(c) for c in tie_cols])
     return (
-        df.join(offsets, [*group_cols, lead_col])
+        df.join(offsets, same_slice)
+        .drop("_lead", *[f"_g_{c}" for c in group_cols])
         .withColumn(name, F.row_number().over(within) + F.col("_offset"))
         .drop("_offset")
     )

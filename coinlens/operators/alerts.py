@@ -230,7 +230,8 @@ def run_budget_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 UNREAD_ALERTS_SQL = """
 SELECT id, user_id, alert_type, category, percentage, created_at,
-       CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) AS INTEGER) AS position
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST, id DESC) AS INTEGER)
+         AS position
 FROM alerts WHERE is_read = false
 """
 
