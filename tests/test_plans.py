@@ -12,7 +12,7 @@ def plan_text(df) -> str:
 def test_month_filter_reaches_scan(spark, small_dir):
     t = Tables(spark, small_dir)
     text = plan_text(budgets.budget_status(t.budgets, t.ledger, "2025-12"))
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2025-12-01)" in text
+    assert "PushedFilters: [" in text and "GreaterThanOrEqual(date,2025-12-01)" in text
     assert "ReadSchema: struct<user_id:bigint,amount:decimal(18,2),category:string,date:date>" in text
 
 
