@@ -115,22 +115,26 @@ def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None
     # counts toward spend nor raises an alert.
     expenses = ledger.filter(
         (F.col("amount") < 0) & F.col("category").isNotNull() & F.col("created_at").isNotNull()
-    ).select(
-        "id", "user_id", "category", "amount", "date", "created_at"
     )
     limits = budgets.filter(F.col("limit_amount") != 0).select(
         "user_id", "category", F.col("month").alias("_mkey"), "limit_amount"
     )
-    spend = expenses.select(
-        "user_id", "category", month_of(F.col("date")).alias("_mkey"), "created_at", "id",
-        (-F.col("amount")).alias("_amt"), F.lit(0).alias("_kind"),
-    ).join(limits.select(*keys), keys, "left_semi")
-    trigger_rows = expenses if triggers is None else expenses.filter(triggers)
-    checks = trigger_rows.select(
-        "user_id", "category", month_of(F.col("created_at")).alias("_mkey"), "created_at", "id",
-        F.lit(0).cast(MONEY).alias("_amt"), F.lit(1).alias("_kind"),
+    is_trigger = F.lit(True) if triggers is None else F.coalesce(triggers, F.lit(False))
+    # One scan yields both records of an expense: its spend, under the month
+    # of its date, and its check, under the month it was entered.
+    records = F.array(
+        F.struct(month_of(F.col("date")).alias("_mkey"), (-F.col("amount")).alias("_amt"), F.lit(0).alias("_kind")),
+        F.struct(month_of(F.col("created_at")).alias("_mkey"), F.lit(0).cast(MONEY).alias("_amt"),
+                 F.lit(1).alias("_kind")),
+    )
+    events = (
+        expenses.select("id", "user_id", "category", "created_at", is_trigger.alias("_trig"),
+                        F.explode(records).alias("_r"))
+        .select("id", "user_id", "category", "created_at", "_trig", "_r.*")
+        .filter((F.col("_kind") == 0) | F.col("_trig"))
+        .join(limits, keys)
+        .withColumn("_cday", F.to_date("created_at"))
     )
-    events = spend.unionByName(checks).withColumn("_cday", F.to_date("created_at"))
     daily = events.groupBy(*keys, "_cday").agg(F.sum("_amt").alias("_day_amt"))
     before = Window.partitionBy(*keys).orderBy("_cday").rowsBetween(Window.unboundedPreceding, -1)
     offsets = daily.select(*keys, "_cday", F.coalesce(F.sum("_day_amt").over(before), F.lit(0)).alias("_offset"))
@@ -141,7 +145,6 @@ def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None
         events.join(offsets, [*keys, "_cday"])
         .withColumn("spent", money(F.col("_offset") + F.sum("_amt").over(running)))
         .filter(F.col("_kind") == 1)
-        .join(limits, keys)
         .withColumn("_pct", percent(F.col("spent"), F.col("limit_amount")))
         .withColumn("_order", F.struct("created_at", "id"))
     )

@@ -26,11 +26,12 @@ MAX_RANGE_DAYS = 366 * 20
 
 def active_recurring(rules: DataFrame) -> DataFrame:
     """Active rules (null is inactive), numbered per user by billing day, id."""
-    w = Window.partitionBy("user_id").orderBy("billing_day", "id")
-    return (
-        rules.filter(F.col("active") == F.lit(True))
-        .select("id", "user_id", "title", "amount", "category", "billing_day")
-        .withColumn("position", F.row_number().over(w))
+    rows = rules.filter(F.col("active") == F.lit(True)).select(
+        "id", "user_id", "title", "amount", "category", "billing_day"
+    )
+    numbered = group_positions(rows, ["user_id"], "billing_day", ["id"])
+    return numbered.select(
+        "id", "user_id", "title", "amount", "category", "billing_day", F.col("position").cast("int")
     )
 
 
