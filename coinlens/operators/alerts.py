@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinlens.functions.dates import month_of
 from coinlens.functions.money import MONEY, money, percent
 from coinlens.functions.numbering import group_positions
-from coinlens.functions.oracle import sql_pct
+from coinlens.functions.duckdb_sql import sql_pct
 from coinlens.sources.tables import Tables
 
 EXCEEDED, CRITICAL, WARNING = "budget_exceeded", "budget_critical", "budget_warning"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coinlens import DEFAULT_AS_OF, DEFAULT_MONTH
 from coinlens.functions.dates import in_month, month_of, shift_month
 from coinlens.functions.money import MONEY, money, percent
-from coinlens.functions.oracle import sql_pct
+from coinlens.functions.duckdb_sql import sql_pct
 from coinlens.functions.parse import is_number, to_number
 from coinlens.functions.text import trim_space
 from coinlens.sources.tables import Tables

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coinlens import DEFAULT_AS_OF, DEFAULT_DAYS
 from coinlens.functions.dates import as_date
 from coinlens.functions.money import RATE, percent
-from coinlens.functions.oracle import sql_pct
+from coinlens.functions.duckdb_sql import sql_pct
 from coinlens.sources.tables import Tables
 
 

@@ -1,10 +1,9 @@
 """Platform-wide metrics and trends across all users.
 
 Every metric is one or two aggregations over the ledger with map-side partial
-aggregation; results are a handful of rows.  Jobs that the application runs
-for "spending" take a ``side``: ``income`` (rows with amount > 0, which is
-what the application's queries select) or ``expense`` (magnitudes of rows
-with amount < 0).  The registered jobs return both sides under a ``side``
+aggregation; results are a handful of rows.  The "spending" reports take a
+``side``: ``income`` (rows with amount > 0; the long-standing default of
+these reports) or ``expense`` (magnitudes of rows with amount < 0).  The registered jobs return both sides under a ``side``
 column.
 """
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from coinlens import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_MONTH
 from coinlens.functions.dates import as_date, in_month, month_of, shift_month
 from coinlens.functions.money import MONEY, PERCENT, RATE, mean_money, money, percent, sum_money
-from coinlens.functions.oracle import sql_pct, sql_round2
+from coinlens.functions.duckdb_sql import sql_pct, sql_round2
 from coinlens.sources.tables import Tables
 
 SIDES = ("income", "expense")
