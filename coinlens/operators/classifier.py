@@ -38,6 +38,8 @@ FALLBACK_CATEGORY = "Miscellaneous"
 TOKEN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 VOCABULARY_SIZE = 100
 MAX_ITERATIONS = 200
+# Convergence tolerance of the optimiser (the usual default of L-BFGS logistic regression).
+TOLERANCE = 1e-4
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
@@ -133,7 +135,7 @@ def train_category_model(
     stages = feature_stages(words, idf, stop_words) + [
         StringIndexer(inputCol="category", outputCol="_label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="_label", predictionCol="_prediction",
-                           weightCol="_weight", maxIter=MAX_ITERATIONS, regParam=1.0 / n,
+                           weightCol="_weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=1.0 / n,
                            elasticNetParam=0.0, standardization=False, family="multinomial"),
     ]
     compact = compact.cache()
