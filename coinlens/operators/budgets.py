@@ -315,3 +315,29 @@ SELECT st.user_id, CAST(count(*) AS BIGINT) AS budgets,
 FROM st LEFT JOIN u ON u.user_id = st.user_id
 GROUP BY st.user_id
 """
+
+_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+
+UPSERT_BUDGETS_SQL = f"""
+WITH r AS (
+  SELECT request_id, user_id, {_TRIM.format(x='category')} AS c, coalesce(month, '{DEFAULT_AS_OF[:7]}') AS m,
+         {_TRIM.format(x='limit_amount')} AS l, submitted_at
+  FROM budget_requests),
+v AS (
+  SELECT *, CAST(round(CAST(l AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS lim FROM r
+  WHERE c IS NOT NULL AND c <> ''
+    AND regexp_full_match(l, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND CAST(l AS DOUBLE) > 0),
+w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, c, m
+                                             ORDER BY submitted_at DESC, request_id DESC) AS rn FROM v)
+  WHERE rn = 1),
+mx AS (SELECT coalesce(max(id), 0) AS mx FROM budgets)
+SELECT coalesce(b.id, mx.mx + w.request_id) AS id, coalesce(b.user_id, w.user_id) AS user_id,
+       coalesce(b.category, w.c) AS category, coalesce(w.lim, b.limit_amount) AS limit_amount,
+       coalesce(b.month, w.m) AS month,
+       CASE WHEN b.id IS NULL THEN w.submitted_at ELSE b.created_at END AS created_at,
+       CASE WHEN b.id IS NULL THEN w.submitted_at ELSE b.updated_at END AS updated_at
+FROM budgets b FULL OUTER JOIN w ON b.user_id = w.user_id AND b.category = w.c AND b.month = w.m
+CROSS JOIN mx
+"""

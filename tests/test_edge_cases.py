@@ -189,3 +189,24 @@ def test_billing_countdown_next_month(spark):
         "id": 1, "user_id": 1, "title": "Gym", "amount": m(30), "category": "Health", "billing_day": 30,
         "active": True, "created_at": ts("2025-01-01T00:00:00")}])
     assert recurring.billing_countdown(rules, "2026-01-31").collect()[0]["days"] == 28
+
+
+def test_upsert_budgets_last_wins_and_idempotent(spark):
+    existing = budget(spark, 100, month="2026-01", category="Food", i=5)
+
+    def req(i, cat, limit, at, month="2026-01"):
+        return {"request_id": i, "user_id": 1, "category": cat, "limit_amount": limit, "month": month,
+                "submitted_at": ts(at)}
+    requests = table(spark, "budget_requests", [
+        req(1, " Food ", "200", "2026-01-02T00:00:00"), req(2, "Food", "300.005", "2026-01-03T00:00:00"),
+        req(3, "Rent", "lots", "2026-01-03T00:00:00"), req(4, "", "50", "2026-01-03T00:00:00"),
+        req(5, "Rent", "900", "2026-01-04T00:00:00", None),
+    ])
+    once = budgets.upsert_budgets(existing, requests, "2026-02-10")
+    rows = {(r["category"], r["month"]): r for r in once.collect()}
+    assert rows[("Food", "2026-01")]["limit_amount"] == Decimal("300.01") and rows[("Food", "2026-01")]["id"] == 5
+    assert rows[("Rent", "2026-02")]["id"] == 5 + 5
+    twice = budgets.upsert_budgets(once, requests, "2026-02-10")
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    reasons = {r["request_id"]: r["reason"] for r in budgets.budget_request_quarantine(requests, "2026-02-10").collect()}
+    assert reasons == {3: "limit_not_numeric", 4: "category_empty"}
