@@ -171,3 +171,19 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 def load_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_tables(spark, base_dir)
+
+
+def _load_tables_sql() -> str:
+    parts = []
+    for name in STORED_TABLES:
+        kept = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED[name])
+        parts.append(
+            f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_in, "
+            f"CAST(count(*) FILTER (WHERE {kept}) AS BIGINT) AS rows_kept, "
+            f"CAST(count(*) - count(*) FILTER (WHERE {kept}) AS BIGINT) AS rows_rejected FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the per-table counts of load_tables.
+LOAD_TABLES_SQL = _load_tables_sql()

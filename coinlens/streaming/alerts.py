@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coinlens.functions.dates import month_of
-from coinlens.operators.alerts import CRITICAL, EXCEEDED, WARNING
+from coinlens.operators.alerts import APPLY_ALERT_ACTIONS_SQL, BUDGET_ALERTS_SQL, CRITICAL, EXCEEDED, WARNING
 from coinlens.session import scratch_path
 from coinlens.sources.tables import table_path
 from coinlens.streaming.common import latest_by_batch, read_stream
@@ -145,8 +145,12 @@ UNREAD_STATE = (
 )
 
 
+# Creation time used for alerts without one: no read-all ever covers them.
+NEVER = 2**62
+
+
 def _to_ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+    return NEVER if pd.isna(ts) else int(pd.Timestamp(ts).value // 1_000_000)
 
 
 def _unread_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -236,3 +240,17 @@ def run_stream_unread_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_unread_counts(
         spark, table_path(base_dir, "alerts"), table_path(base_dir, "alert_actions"), work
     )
+
+
+# The stream's final result equals the batch replay (without the limit column).
+STREAM_BUDGET_ALERTS_SQL = f"""
+SELECT transaction_id, user_id, category, alert_type, percentage, spent, created_at FROM ({BUDGET_ALERTS_SQL})
+"""
+
+# Unread alerts per user with any alert, after all read, read-all and delete requests.
+STREAM_UNREAD_COUNTS_SQL = f"""
+WITH after AS ({APPLY_ALERT_ACTIONS_SQL})
+SELECT u.user_id, CAST(count(a.id) FILTER (WHERE a.is_read = false) AS BIGINT) AS unread
+FROM (SELECT DISTINCT user_id FROM alerts) u LEFT JOIN after a ON a.user_id = u.user_id
+GROUP BY u.user_id
+"""

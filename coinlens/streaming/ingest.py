@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from coinlens.operators.classifier import load_model
-from coinlens.operators.ingest import ingest_statements
+from coinlens.operators.ingest import INGEST_STATEMENTS_SQL, ingest_statements
 from coinlens.session import scratch_path
 from coinlens.streaming.common import read_stream
 
@@ -65,3 +65,7 @@ def run_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     work = scratch_path(spark, f"stream-ingest-{uuid.uuid4().hex}")
     return stream_ingest(spark, table_path(base_dir, "statement_rows"), work)
+
+
+# The stream's final sink equals the batch ingest of the whole table.
+STREAM_INGEST_SQL = INGEST_STATEMENTS_SQL

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from coinlens import DEFAULT_AS_OF, DEFAULT_DAYS
 from coinlens.functions.dates import as_date
 from coinlens.functions.money import RATE, percent
-from coinlens.operators.monitoring import drift_status
+from coinlens.operators.monitoring import MODEL_DRIFT_SQL, MODEL_HEALTH_SQL, drift_status
+from coinlens.operators.platform import ACTIVE_USERS_SQL
 from coinlens.session import scratch_path
 from coinlens.sources.tables import table_path
 from coinlens.streaming.common import latest_by_batch, read_stream
@@ -137,3 +138,15 @@ def run_stream_model_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, table_path(base_dir, "ledger"), table_path(base_dir, "model_corrections"),
         table_path(base_dir, "users"), work,
     )
+
+
+# The monitor's final row equals the batch monitoring jobs over the whole tables.
+STREAM_MODEL_MONITOR_SQL = f"""
+WITH h AS ({MODEL_HEALTH_SQL}), d AS ({MODEL_DRIFT_SQL}), a AS ({ACTIVE_USERS_SQL}),
+k AS (SELECT (SELECT count(*) FROM ledger WHERE is_auto_tagged) AS n, (SELECT count(*) FROM model_corrections) AS c)
+SELECT CAST(k.n AS BIGINT) AS auto_tagged, CAST(k.c AS BIGINT) AS corrections, h.accuracy, h.correction_rate,
+       h.drift, d.status AS drift_status,
+       CAST((h.accuracy < 75)::INT + (h.drift > 5)::INT + (h.correction_rate > 15)::INT AS INTEGER) AS alerts,
+       a.total_users, a.active_users
+FROM h, d, a, k
+"""
