@@ -286,3 +286,16 @@ SELECT CAST(rank AS INTEGER) AS rank, id, metric_type, value, created_at FROM (
   SELECT *, row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC) AS rank FROM model_metrics)
 WHERE rank <= 4
 """
+
+MODEL_ALERTS_SQL = f"""
+WITH k AS ({_COUNTS_SQL}),
+m AS (SELECT {sql_pct('n - c', 'n', 'DECIMAL(12,2)')} AS accuracy,
+             {sql_pct('c', 'n', 'DECIMAL(12,2)')} AS correction_rate, {_DRIFT_SQL} AS drift FROM k)
+SELECT 'accuracy' AS metric, 'critical' AS level,
+       'Model accuracy is ' || CAST(accuracy AS VARCHAR) || '%, below 75%' AS message FROM m WHERE accuracy < 75
+UNION ALL
+SELECT 'drift', 'warning', 'Correction rate drifted by ' || CAST(drift AS VARCHAR) || ' points' FROM m WHERE drift > 5
+UNION ALL
+SELECT 'correction_rate', 'warning', 'Users corrected ' || CAST(correction_rate AS VARCHAR) || '% of auto-tagged rows'
+FROM m WHERE correction_rate > 15
+"""

@@ -210,3 +210,22 @@ def test_upsert_budgets_last_wins_and_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     reasons = {r["request_id"]: r["reason"] for r in budgets.budget_request_quarantine(requests, "2026-02-10").collect()}
     assert reasons == {3: "limit_not_numeric", 4: "category_empty"}
+
+
+def test_model_alerts_messages_match_sql(spark):
+    import os
+    import tempfile
+
+    from tests.helpers import assert_same
+
+    folder = tempfile.mkdtemp(prefix="alerts-")
+    led = table(spark, "ledger", [ledger_row(1, 1, -5, "2025-12-20"), ledger_row(2, 1, -5, "2025-12-21")])
+    corr = table(spark, "model_corrections", [
+        {"id": i, "user_id": 1, "transaction_id": 1, "original_category": "Food", "corrected_category": "Groceries",
+         "created_at": ts("2025-12-22T00:00:00")} for i in range(1, 4)])
+    led.write.parquet(os.path.join(folder, "ledger.parquet"))
+    corr.write.parquet(os.path.join(folder, "model_corrections.parquet"))
+    got = monitoring.model_alerts(spark.read.parquet(os.path.join(folder, "ledger.parquet")),
+                                  spark.read.parquet(os.path.join(folder, "model_corrections.parquet")))
+    assert got.count() == 2
+    assert_same(got, folder, monitoring.MODEL_ALERTS_SQL)
