@@ -116,12 +116,12 @@ def train_category_model(
     stop_words = english_stop_words() if stop_words is None else stop_words
     rows = training_set(ledger)
     per_category = rows.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
-    classes = per_category.count()
-    if classes < 2:
+    counts = per_category.collect()  # one row per category label
+    if len(counts) < 2:
         return per_category, None
     terms = term_rows(rows, stop_words)
     vocab = vocabulary(terms).collect()  # at most VOCABULARY_SIZE rows
-    n = rows.count()
+    n = sum(r["rows"] for r in counts)
     words = [r["term"] for r in vocab]
     idf = [math.log((1 + n) / (1 + r["df"])) + 1 for r in vocab]
     if not words:

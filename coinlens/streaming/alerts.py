@@ -57,24 +57,28 @@ def _budget_alert_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupSt
     cents = batch["cents"].to_numpy(dtype=np.int64)
     running = spent + np.cumsum(cents)
     limit = int(batch["limit_cents"].iloc[0])
+    hundredths = (20000 * running + limit) // (2 * limit)
+    checks = np.nonzero(batch["kind"].to_numpy() == 1)[0]
+    days = batch["created_at"].dt.strftime("%Y-%m-%d").to_numpy()
+    ids = batch["id"].to_numpy()
+    created = batch["created_at"].to_numpy()
     out = []
-    for i, row in enumerate(batch.itertuples(index=False)):
-        if row.kind != 1:
+    for i in checks:
+        if days[i] != day:
+            day, sent_ex, sent_cr, sent_wa = days[i], False, False, False
+        pct = int(hundredths[i])
+        if pct < 8000:
             continue
-        row_day = pd.Timestamp(row.created_at).strftime("%Y-%m-%d")
-        if row_day != day:
-            day, sent_ex, sent_cr, sent_wa = row_day, False, False, False
-        hundredths = (20000 * int(running[i]) + limit) // (2 * limit)
         level = None
-        if hundredths >= 10000 and not sent_ex:
+        if pct >= 10000 and not sent_ex:
             level, sent_ex = EXCEEDED, True
-        elif hundredths >= 9000 and not sent_cr:
+        elif pct >= 9000 and not sent_cr:
             level, sent_cr = CRITICAL, True
-        elif hundredths >= 8000 and not sent_wa:
+        elif not sent_wa:
             level, sent_wa = WARNING, True
         if level:
-            out.append((row.id, user_id, category, level, hundredths / 100.0,
-                        Decimal(int(running[i])).scaleb(-2), row.created_at))
+            out.append((int(ids[i]), user_id, category, level, pct / 100.0,
+                        Decimal(int(running[i])).scaleb(-2), pd.Timestamp(created[i])))
     spent = int(running[-1]) if len(running) else spent
     state.update((spent, day, sent_ex, sent_cr, sent_wa))
     state.setTimeoutTimestamp(max(_month_end_ms(month), state.getCurrentWatermarkMs() + 1))
