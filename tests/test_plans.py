@@ -40,3 +40,15 @@ def test_category_totals_add_up(spark, small_dir):
     summary = ledger.financial_summary(t.users, t.ledger)
     joined = by_cat.join(summary, "user_id").filter("`sum(total)` != expense")
     assert joined.count() == 0
+
+
+def test_approximate_active_users_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from coinlens.functions.dates import month_of
+
+    ledger = Tables(spark, f"{data_root}/sf0.01").ledger
+    approx = platform.active_users_approx(ledger)
+    exact = ledger.groupBy(month_of(F.col("date")).alias("month")).agg(F.count_distinct("user_id").alias("exact"))
+    rows = approx.join(exact, "month", "full_outer").collect()
+    assert rows and all(abs(r["active_users"] - r["exact"]) <= 0.05 * r["exact"] for r in rows)
