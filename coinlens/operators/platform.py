@@ -23,19 +23,22 @@ from coinlens.sources.tables import Tables
 SIDES = ("income", "expense")
 
 
-def side_values(ledger: DataFrame, side: str) -> DataFrame:
-    """Rows of one side with their positive ``value``."""
-    if side == "income":
-        return ledger.filter(F.col("amount") > 0).withColumn("value", F.col("amount"))
-    if side == "expense":
-        return ledger.filter(F.col("amount") < 0).withColumn("value", -F.col("amount"))
-    raise ValueError(f"side must be income or expense, not {side!r}")
+def sided(ledger: DataFrame, sides: tuple[str, ...] = SIDES) -> DataFrame:
+    """Ledger rows tagged with their ``side`` and positive ``value``, in one pass
+    for any set of sides (zero amounts belong to neither)."""
+    for side in sides:
+        if side not in SIDES:
+            raise ValueError(f"side must be income or expense, not {side!r}")
+    side = F.when(F.col("amount") > 0, F.lit("income")).when(F.col("amount") < 0, F.lit("expense"))
+    return (
+        ledger.withColumn("side", side)
+        .filter(F.col("side").isin(list(sides)))
+        .withColumn("value", F.abs(F.col("amount")))
+    )
 
 
-def both_sides(fn, *args, **kwargs) -> DataFrame:
-    """Run a per-side job for both sides, tagged with ``side``."""
-    frames = [fn(*args, side=s, **kwargs).select(F.lit(s).alias("side"), "*") for s in SIDES]
-    return frames[0].unionByName(frames[1])
+def _one_side(fn, ledger: DataFrame, side: str, *args) -> DataFrame:
+    return fn(sided(ledger, (side,)), *args).drop("side")
 
 
 def total_users(users: DataFrame) -> DataFrame:
@@ -100,19 +103,16 @@ def avg_savings_rate(ledger: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame
     )
 
 
-def category_distribution(ledger: DataFrame, side: str = "income") -> DataFrame:
-    """Per non-null category: count, total, mean and share of the side total.
-
-    The side total includes rows without a category."""
-    rows = side_values(ledger, side)
-    per_cat = rows.groupBy("category").agg(
+def _distribution(rows: DataFrame) -> DataFrame:
+    per_cat = rows.groupBy("side", "category").agg(
         F.count(F.lit(1)).alias("count"), F.sum("value").alias("_total")
     )
-    grand = per_cat.agg(F.sum("_total").alias("_grand"))
+    grand = per_cat.groupBy("side").agg(F.sum("_total").alias("_grand"))
     return (
-        per_cat.crossJoin(grand)
+        per_cat.join(grand, "side")
         .filter(F.col("category").isNotNull())
         .select(
+            "side",
             "category",
             "count",
             money(F.col("_total")).alias("total"),
@@ -122,34 +122,44 @@ def category_distribution(ledger: DataFrame, side: str = "income") -> DataFrame:
     )
 
 
-def category_highlights(ledger: DataFrame, side: str = "income") -> DataFrame:
-    """Largest category and its share, number of categories, mean of category means."""
-    dist = category_distribution(ledger, side)
-    return dist.agg(
-        F.min_by(F.col("category"), F.struct(-F.col("total"), F.col("category"))).alias("top_category"),
-        F.min_by(F.col("share"), F.struct(-F.col("total"), F.col("category"))).alias("top_share"),
+def category_distribution(ledger: DataFrame, side: str = "income") -> DataFrame:
+    """Per non-null category: count, total, mean and share of the side total.
+
+    The side total includes rows without a category."""
+    return _one_side(_distribution, ledger, side)
+
+
+def _highlights(rows: DataFrame) -> DataFrame:
+    top = F.struct(-F.col("total"), F.col("category"))
+    return _distribution(rows).groupBy("side").agg(
+        F.min_by(F.col("category"), top).alias("top_category"),
+        F.min_by(F.col("share"), top).alias("top_share"),
         F.count(F.lit(1)).alias("categories"),
         F.sum("mean").alias("_sum_means"),
-    ).filter(F.col("categories") > 0).select(
-        "top_category", "top_share", "categories",
+    ).select(
+        "side", "top_category", "top_share", "categories",
         mean_money(F.col("_sum_means"), F.col("categories")).alias("mean_of_means"),
     )
 
 
-def category_growth(ledger: DataFrame, month: str = DEFAULT_MONTH, side: str = "income") -> DataFrame:
-    """Per category with rows in ``month``: this and last calendar month's totals
-    and the growth between them (100 when there was nothing before)."""
+def category_highlights(ledger: DataFrame, side: str = "income") -> DataFrame:
+    """Largest category and its share, number of categories, mean of category means."""
+    return _one_side(_highlights, ledger, side)
+
+
+def _growth(rows: DataFrame, month: str) -> DataFrame:
     previous = shift_month(month, -1)
-    rows = side_values(
-        ledger.filter(in_month(F.col("date"), previous) | in_month(F.col("date"), month)), side
-    ).withColumn("_m", month_of(F.col("date")))
-    per_cat = rows.groupBy("category").agg(
+    in_window = rows.filter(in_month(F.col("date"), previous) | in_month(F.col("date"), month))
+    per_cat = in_window.withColumn("_m", month_of(F.col("date"))).groupBy("side", "category").agg(
         F.sum(F.when(F.col("_m") == month, F.col("value"))).alias("_cur"),
         F.sum(F.when(F.col("_m") == previous, F.col("value"))).alias("_prev"),
     ).filter(F.col("_cur").isNotNull())
     prev = F.coalesce(F.col("_prev"), F.lit(0))
-    raw = F.when(prev > 0, F.try_divide((F.col("_cur") - prev).cast("decimal(22,2)") * 100, prev.cast("decimal(22,2)")))
+    raw = F.when(
+        prev > 0, F.try_divide((F.col("_cur") - prev).cast("decimal(22,2)") * 100, prev.cast("decimal(22,2)"))
+    )
     return per_cat.select(
+        "side",
         "category",
         money(F.col("_cur")).alias("current"),
         money(prev).alias("previous"),
@@ -158,24 +168,37 @@ def category_growth(ledger: DataFrame, month: str = DEFAULT_MONTH, side: str = "
     )
 
 
-def top_growing_categories(ledger: DataFrame, month: str = DEFAULT_MONTH, side: str = "income", k: int = 5) -> DataFrame:
-    """The k categories with the highest growth (ties: category, nulls last)."""
-    growth = category_growth(ledger, month, side)
-    w = Window.orderBy(F.col("growth").desc(), F.col("category").asc_nulls_last())
+def category_growth(ledger: DataFrame, month: str = DEFAULT_MONTH, side: str = "income") -> DataFrame:
+    """Per category with rows in ``month``: this and last calendar month's totals
+    and the growth between them (100 when there was nothing before)."""
+    return _one_side(_growth, ledger, side, month)
+
+
+def _top_growing(rows: DataFrame, month: str, k: int) -> DataFrame:
+    w = Window.partitionBy("side").orderBy(F.col("growth").desc(), F.col("category").asc_nulls_last())
     return (
-        growth.orderBy(F.col("growth").desc(), F.col("category").asc_nulls_last())
-        .limit(k)
-        .select(F.row_number().over(w).cast("int").alias("rank"), "category", "growth")
+        _growth(rows, month)
+        .withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= k)
+        .select("side", "rank", "category", "growth")
     )
 
 
-def seasonal_trends(ledger: DataFrame, month_of_year: int = 12, side: str = "income") -> DataFrame:
-    """For one month of the year: mean and peak of each category's yearly totals."""
-    rows = side_values(ledger.filter(F.month("date") == month_of_year), side)
-    yearly = rows.groupBy("category", F.year("date").alias("_year")).agg(F.sum("value").alias("_total"))
-    return yearly.groupBy("category").agg(
+def top_growing_categories(
+    ledger: DataFrame, month: str = DEFAULT_MONTH, side: str = "income", k: int = 5
+) -> DataFrame:
+    """The k categories with the highest growth (ties: category, nulls last)."""
+    return _one_side(_top_growing, ledger, side, month, k)
+
+
+def _seasonal(rows: DataFrame, month_of_year: int) -> DataFrame:
+    yearly = rows.filter(F.month("date") == month_of_year).groupBy(
+        "side", "category", F.year("date").alias("_year")
+    ).agg(F.sum("value").alias("_total"))
+    return yearly.groupBy("side", "category").agg(
         F.sum("_total").alias("_sum"), F.count(F.lit(1)).alias("years"), F.max("_total").alias("_peak")
     ).select(
+        "side",
         "category",
         mean_money(F.col("_sum"), F.col("years")).alias("mean"),
         money(F.col("_peak")).alias("peak"),
@@ -183,6 +206,11 @@ def seasonal_trends(ledger: DataFrame, month_of_year: int = 12, side: str = "inc
     )
 
 
+def seasonal_trends(ledger: DataFrame, month_of_year: int = 12, side: str = "income") -> DataFrame:
+    """For one month of the year: mean and peak of each category's yearly totals."""
+    return _one_side(_seasonal, ledger, side, month_of_year)
+
+
 def user_retention(ledger: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """Users active in [as_of-2d, as_of-d] and how many are active again in
     [as_of-d, as_of]; the boundary day belongs to both periods."""
@@ -206,26 +234,22 @@ def user_retention(ledger: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DE
     )
 
 
-def spending_spikes(ledger: DataFrame, side: str = "income", k: int = 10) -> DataFrame:
-    """Groups (user, category) with the largest single amounts.
-
-    Top three values per group (a group limit before the shuffle), groups
-    with three, then the k groups with the largest maximum."""
-    rows = side_values(ledger.filter(F.col("category").isNotNull()), side).select(
-        "id", "user_id", "category", "value", "date"
-    )
-    w = Window.partitionBy("user_id", "category").orderBy(F.col("value").desc(), F.col("id").asc())
+def _spikes(rows: DataFrame, k: int) -> DataFrame:
+    rows = rows.filter(F.col("category").isNotNull()).select("side", "id", "user_id", "category", "value", "date")
+    w = Window.partitionBy("side", "user_id", "category").orderBy(F.col("value").desc(), F.col("id").asc())
     top3 = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 3)
-    groups = top3.groupBy("user_id", "category").agg(
+    groups = top3.groupBy("side", "user_id", "category").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("value").alias("_sum"),
         F.max("value").alias("_max"),
         F.min_by("date", "_r").alias("date"),
     ).filter(F.col("count") == 3)
-    order = [F.col("_max").desc(), F.col("user_id").asc(), F.col("category").asc()]
-    ranked = Window.orderBy(*order)
-    return groups.orderBy(*order).limit(k).select(
-        F.row_number().over(ranked).cast("int").alias("rank"),
+    ranked = Window.partitionBy("side").orderBy(
+        F.col("_max").desc(), F.col("user_id").asc(), F.col("category").asc()
+    )
+    return groups.withColumn("rank", F.row_number().over(ranked).cast("int")).filter(F.col("rank") <= k).select(
+        "side",
+        "rank",
         "user_id",
         "category",
         "count",
@@ -235,6 +259,38 @@ def spending_spikes(ledger: DataFrame, side: str = "income", k: int = 10) -> Dat
     )
 
 
+def spending_spikes(ledger: DataFrame, side: str = "income", k: int = 10) -> DataFrame:
+    """Groups (user, category) with the largest single amounts.
+
+    Top three values per group and then the k groups with the largest maximum
+    per side; both cut-offs are group limits applied before the shuffle."""
+    return _one_side(_spikes, ledger, side, k)
+
+
+def category_distribution_both(ledger: DataFrame) -> DataFrame:
+    return _distribution(sided(ledger))
+
+
+def category_highlights_both(ledger: DataFrame) -> DataFrame:
+    return _highlights(sided(ledger))
+
+
+def category_growth_both(ledger: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    return _growth(sided(ledger), month)
+
+
+def top_growing_categories_both(ledger: DataFrame, month: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:
+    return _top_growing(sided(ledger), month, k)
+
+
+def seasonal_trends_both(ledger: DataFrame, month_of_year: int = 12) -> DataFrame:
+    return _seasonal(sided(ledger), month_of_year)
+
+
+def spending_spikes_both(ledger: DataFrame, k: int = 10) -> DataFrame:
+    return _spikes(sided(ledger), k)
+
+
 def run_total_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return total_users(Tables(spark, base_dir).users)
 
@@ -257,23 +313,23 @@ def run_avg_savings_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_category_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return both_sides(category_distribution, Tables(spark, base_dir).ledger)
+    return category_distribution_both(Tables(spark, base_dir).ledger)
 
 
 def run_category_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return both_sides(category_highlights, Tables(spark, base_dir).ledger)
+    return category_highlights_both(Tables(spark, base_dir).ledger)
 
 
 def run_category_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return both_sides(category_growth, Tables(spark, base_dir).ledger, DEFAULT_MONTH)
+    return category_growth_both(Tables(spark, base_dir).ledger, DEFAULT_MONTH)
 
 
 def run_top_growing_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return both_sides(top_growing_categories, Tables(spark, base_dir).ledger, DEFAULT_MONTH)
+    return top_growing_categories_both(Tables(spark, base_dir).ledger, DEFAULT_MONTH)
 
 
 def run_seasonal_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    return both_sides(seasonal_trends, Tables(spark, base_dir).ledger, int(DEFAULT_MONTH[5:7]))
+    return seasonal_trends_both(Tables(spark, base_dir).ledger, int(DEFAULT_MONTH[5:7]))
 
 
 def run_user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,7 +337,7 @@ def run_user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_spending_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return both_sides(spending_spikes, Tables(spark, base_dir).ledger)
+    return spending_spikes_both(Tables(spark, base_dir).ledger)
 
 
 _CUTOFF = (as_date(DEFAULT_AS_OF) - dt.timedelta(days=DEFAULT_DAYS)).isoformat()

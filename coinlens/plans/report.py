@@ -41,16 +41,16 @@ def platform_report(
         .crossJoin(_one_row(platform.active_users(users, ledger, as_of, days), "activity"))
         .crossJoin(_as_list(platform.avg_monthly_spending(ledger, month), "avg_monthly_spending", ["side"]))
         .crossJoin(_one_row(platform.avg_savings_rate(ledger, month), "avg_savings_rate"))
-        .crossJoin(_as_list(platform.both_sides(platform.category_distribution, ledger),
+        .crossJoin(_as_list(platform.category_distribution_both(ledger),
                             "category_distribution", ["side", "category"]))
         .crossJoin(_one_row(platform.user_retention(ledger, as_of, days), "retention"))
     )
     trends = (
-        _as_list(platform.both_sides(platform.category_growth, ledger, month), "category_growth",
+        _as_list(platform.category_growth_both(ledger, month), "category_growth",
                  ["side", "category"])
-        .crossJoin(_as_list(platform.both_sides(platform.seasonal_trends, ledger, int(month[5:7])),
+        .crossJoin(_as_list(platform.seasonal_trends_both(ledger, int(month[5:7])),
                             "seasonal_trends", ["side", "category"]))
-        .crossJoin(_as_list(platform.both_sides(platform.spending_spikes, ledger), "spending_spikes",
+        .crossJoin(_as_list(platform.spending_spikes_both(ledger), "spending_spikes",
                             ["side", "rank"]))
     )
     model = (
