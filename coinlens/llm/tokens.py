@@ -33,7 +33,7 @@ class WordTokenizer:
     emptied when it holds ``max_words``.
     """
 
-    def __init__(self, json_text: str, end_id: int, max_words: int = 1_000_000) -> None:
+    def __init__(self, json_text: str, end_id: int, max_words: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
