@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from coinlens.llm.huffman import Coder, code_lengths
+from coinlens.llm.ranges import with_range
 from coinlens.llm.store import corpus_table, new_path, saved
 from coinlens.llm.tokens import tokenizer_json, word_tokenizer
 from coinlens.llm.words import text_slices
@@ -106,9 +107,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             yield batch.append_column("start_in_file", pa.array(starts, pa.int64()))
             before += int(ends[-1]) if len(ends) else 0
 
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     (
-        coded.repartitionByRange("doc_id")
+        with_range(coded, "doc_id", files, "file_no", keys=ids)
+        .repartitionById(files, "file_no")
         .sortWithinPartitions("doc_id")
+        .drop("file_no")
         .mapInArrow(place, "doc_id long, n_tokens long, block_bits array<long>, data binary, start_in_file long")
         .withColumn("file_no", F.spark_partition_id())
         .write.option("compression", "none")

@@ -56,16 +56,19 @@ class WordTokenizer:
         for word in words:
             core = word.rstrip(TAIL)
             letters = core.lower()
-            if letters not in parts:
+            ids = parts.get(letters)
+            if ids is None:
                 if not core.isalpha() or not (core.isascii() or max(core) <= "\xff"):
                     rest.append(word)
                     continue
                 found = self.model.tokenize(letters if core.isascii() else core.translate(self.letters))
-                parts[letters] = array("I", [t.id for t in found]).tobytes()
-            tail = word[len(core) :]
-            if tail and tail not in parts:
-                parts[tail] = self._whole([tail])[0]
-            known[word] = parts[letters] + parts[tail] if tail else parts[letters]
+                ids = parts[letters] = array("I", [t.id for t in found]).tobytes()
+            if len(core) < len(word):
+                tail = word[len(core) :]
+                if tail not in parts:
+                    parts[tail] = self._whole([tail])[0]
+                ids += parts[tail]
+            known[word] = ids
         known.update(zip(rest, self._whole(rest)))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -82,14 +85,14 @@ class WordTokenizer:
         self._learn([w for w in distinct if w not in self.known])
         ids = [self.known[w] for w in distinct] + [self.end]
         table = np.frombuffer(b"".join(ids), "<u4")
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        size = np.fromiter(map(len, ids), np.int32, len(ids)) >> 2
         codes = np.insert(words.codes, words.ends, len(distinct))
         counts = size[codes]
-        ends = np.cumsum(counts)
-        first = (np.cumsum(size) - size)[codes] - (ends - counts)
+        ends = np.cumsum(counts, dtype=np.int32)  # slices of text are far from 2**31 ids
+        first = (np.cumsum(size, dtype=np.int32) - size)[codes] - (ends - counts)
         places = np.repeat(first, counts)
-        places += np.arange(len(places))
-        return table[places], ends[words.ends + np.arange(len(words.ends))]
+        places += np.arange(len(places), dtype=np.int32)
+        return table.take(places), ends[words.ends + np.arange(len(words.ends))].astype(np.int64)
 
 
 _LOADED: dict[tuple[int, int], WordTokenizer] = {}
