@@ -41,16 +41,21 @@ def sum_money(col: Column) -> Column:
     return money(F.coalesce(F.sum(col), F.lit(0)))
 
 
-def percent(num: Column, den: Column, scale: int = 2, out: T.DataType = PERCENT) -> Column:
-    """``round(100 * num / den, scale)`` half up; 0 when ``den`` is 0 or null."""
+def wide_percent(num: Column, den: Column, scale: int = 2) -> Column:
+    """``round(100 * num / den, scale)`` half up, however large; 0 when ``den`` is 0 or null."""
     ratio = F.try_divide(num.cast(WIDE) * F.lit(100), den.cast(WIDE))
-    return F.coalesce(F.round(ratio, scale), F.lit(0)).cast(out)
+    return F.coalesce(F.round(ratio, scale), F.lit(0))
+
+
+def percent(num: Column, den: Column, scale: int = 2, out: T.DataType = PERCENT) -> Column:
+    """:func:`wide_percent` as an output column; null if it doesn't fit ``out``."""
+    return wide_percent(num, den, scale).try_cast(out)
 
 
 def percent_or_null(num: Column, den: Column, scale: int = 2, out: T.DataType = PERCENT) -> Column:
     """Like :func:`percent` but null when ``den`` is 0."""
     ratio = F.try_divide(num.cast(WIDE) * F.lit(100), den.cast(WIDE))
-    return F.round(ratio, scale).cast(out)
+    return F.round(ratio, scale).try_cast(out)
 
 
 def round_money(col: Column) -> Column:

@@ -51,3 +51,25 @@ def group_positions(
         .withColumn(name, F.row_number().over(within) + F.col("_offset"))
         .drop("_offset")
     )
+
+
+#: Rows are numbered in so many slices at once.
+ID_SLICES = 1024
+
+
+def with_new_ids(rows: DataFrame, keys: list[str], table: DataFrame) -> DataFrame:
+    """Adds ``id``: numbers without gaps after the largest id of ``table``.
+
+    Rows are dealt to slices by a hash of ``keys``, which should tell them apart,
+    so that no date, upload or user puts them into one task; the same rows get
+    the same ids again.
+    """
+    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(ID_SLICES)))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    )
+    largest = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_largest"))
+    number = F.row_number().over(Window.partitionBy("_slice").orderBy(*keys))
+    numbered = rows.join(F.broadcast(starts), "_slice").crossJoin(F.broadcast(largest))
+    return numbered.withColumn("id", F.col("_largest") + F.col("_start") + number).drop("_slice", "_start", "_largest")

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.functions.dates import month_of
-from coinlens.functions.money import MONEY, money, percent
+from coinlens.functions.money import MONEY, money, wide_percent
 from coinlens.functions.numbering import group_positions
 from coinlens.functions.duckdb_sql import sql_pct
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 EXCEEDED, CRITICAL, WARNING = "budget_exceeded", "budget_critical", "budget_warning"
@@ -57,14 +58,14 @@ def recent_alerts(alerts: DataFrame, k: int = 50) -> DataFrame:
 def dedup_alerts(alerts: DataFrame) -> DataFrame:
     """Keep the lowest-id alert per (user, type, category, UTC day).
 
-    A null category never matches, so those alerts are always kept."""
+    A null category or creation time never matches, so those alerts are always kept."""
     rows = alerts.select("id", "user_id", "alert_type", "category", "created_at").withColumn(
         "_day", F.to_date("created_at")
     )
     first = Window.partitionBy("user_id", "alert_type", "category", "_day")
     return (
         rows.withColumn("_first", F.min("id").over(first))
-        .filter(F.col("category").isNull() | (F.col("id") == F.col("_first")))
+        .filter(F.col("category").isNull() | F.col("_day").isNull() | (F.col("id") == F.col("_first")))
         .select("id", "user_id", "alert_type", "category", "created_at")
     )
 
@@ -94,9 +95,7 @@ def apply_alert_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
         F.col("created_at") <= F.col("_read_all_at"), F.lit(False)
     )
     return joined.filter(~F.coalesce(F.col("_delete"), F.lit(False))).select(
-        "id", "user_id", "alert_type", "category",
-        F.when(marked, F.lit(True)).otherwise(F.col("is_read")).alias("is_read"),
-        "created_at",
+        *[F.when(marked, F.lit(True)).otherwise(F.col(c)).alias(c) if c == "is_read" else c for c in alerts.columns]
     )
 
 
@@ -145,7 +144,7 @@ def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None
         events.join(offsets, [*keys, "_cday"])
         .withColumn("spent", money(F.col("_offset") + F.sum("_amt").over(running)))
         .filter(F.col("_kind") == 1)
-        .withColumn("_pct", percent(F.col("spent"), F.col("limit_amount")))
+        .withColumn("_pct", wide_percent(F.col("spent"), F.col("limit_amount")))
         .withColumn("_order", F.struct("created_at", "id"))
     )
     day = Window.partitionBy(*keys, "_cday")
@@ -223,12 +222,16 @@ def run_dedup_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_apply_alert_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return apply_alert_actions(t.alerts, t.alert_actions)
+    table = ChangeRun(spark, "alert-actions").write("alerts", apply_alert_actions(t.alerts, t.alert_actions))
+    return table.select("id", "user_id", "alert_type", "category", "is_read", "created_at")
 
 
 def run_budget_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return budget_alerts(t.ledger, t.budgets)
+    run = ChangeRun(spark, "budget-alerts")
+    raised = run.write("raised", budget_alerts(t.ledger, t.budgets))
+    run.write("alerts_appended", alert_rows(raised, t.alerts))
+    return raised
 
 
 UNREAD_ALERTS_SQL = """

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_AS_OF, DEFAULT_MONTH
 from coinlens.functions.dates import in_month, month_of, shift_month
-from coinlens.functions.money import MONEY, money, percent
+from coinlens.functions.money import MONEY, PERCENT, money, percent, wide_percent
 from coinlens.functions.duckdb_sql import sql_pct
 from coinlens.functions.parse import is_number, to_number
 from coinlens.functions.text import trim_space
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 
@@ -43,12 +44,12 @@ def status_of(percentage) -> F.Column:
     return F.when(percentage >= 100, "Critical").when(percentage >= 80, "Warning").otherwise("OK")
 
 
-def budget_status(budgets: DataFrame, ledger: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Per budget of ``month``: limit, spent, remaining, percentage and status."""
+def month_usage(budgets: DataFrame, ledger: DataFrame, month: str) -> DataFrame:
+    """Per budget of ``month``: spending, status, and usage as a ratio of any size."""
     spent = month_spending(ledger, month)
     rows = budgets.filter(F.col("month") == month).join(spent, ["user_id", "category"], "left")
     spent_col = F.coalesce(F.col("spent"), F.lit(0).cast(MONEY))
-    pct = percent(spent_col, F.col("limit_amount"))
+    pct = wide_percent(spent_col, F.col("limit_amount"))
     return rows.select(
         F.col("id").alias("budget_id"),
         "user_id",
@@ -57,11 +58,19 @@ def budget_status(budgets: DataFrame, ledger: DataFrame, month: str = DEFAULT_MO
         "limit_amount",
         money(spent_col).alias("spent"),
         money(F.col("limit_amount") - spent_col).alias("remaining"),
-        pct.alias("percentage"),
+        pct.alias("usage"),
+        pct.try_cast(PERCENT).alias("percentage"),
         status_of(pct).alias("status"),
     )
 
 
+def budget_status(budgets: DataFrame, ledger: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Per budget of ``month``: limit, spent, remaining, percentage and status.
+
+    A percentage too large for its column is null; the status still holds."""
+    return month_usage(budgets, ledger, month).drop("usage")
+
+
 def budget_usage(budgets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Usage percentage for every key with a budget or with spending."""
     spent = spending_by_month(ledger).filter(F.col("category").isNotNull())
@@ -116,8 +125,8 @@ def budget_breaches(
     budgets: DataFrame, ledger: DataFrame, month: str = DEFAULT_MONTH, threshold: float = 80
 ) -> DataFrame:
     """Budgets of ``month`` whose rounded usage reaches ``threshold`` percent."""
-    status = budget_status(budgets, ledger, month)
-    return status.filter(F.col("percentage") >= F.lit(threshold)).select(
+    usage = month_usage(budgets, ledger, month)
+    return usage.filter(F.col("usage") >= F.lit(threshold)).select(
         "budget_id", "user_id", "category", "percentage"
     )
 
@@ -241,7 +250,9 @@ def run_budget_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_upsert_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return upsert_budgets(t.budgets, t.budget_requests, DEFAULT_AS_OF)
+    run = ChangeRun(spark, "budget-requests")
+    run.write("quarantine", budget_request_quarantine(t.budget_requests, DEFAULT_AS_OF))
+    return run.write("budgets", upsert_budgets(t.budgets, t.budget_requests, DEFAULT_AS_OF))
 
 
 _SPENT_M = f"""

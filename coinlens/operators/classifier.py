@@ -11,7 +11,9 @@ and prediction share.
 
 from __future__ import annotations
 
+import hashlib
 import math
+import time
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -145,7 +147,7 @@ def train_category_model(
     model = Pipeline(stages=stages).fit(compact.coalesce(parts))
     compact.unpersist()
     if model_path is not None:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return per_category, model
 
 
@@ -161,13 +163,31 @@ def predict_with(model: PipelineModel | None, rows: DataFrame, text_col: str = "
 
 
 def load_model(path: str | None) -> PipelineModel | None:
-    """Load a saved classifier once per run; None when there is none."""
-    if path is None:
-        return None
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # absent or unreadable model: fall back to Miscellaneous
+    """Load a saved classifier once per run; None when there is none.  A model
+    that is there but can't be read is an error."""
+    return None if path is None else PipelineModel.load(path)
+
+
+def _store(spark: SparkSession, base_dir: str) -> str:
+    """Where the classifiers trained on the tables of ``base_dir`` are saved."""
+    return scratch_path(spark, f"category-models-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}")
+
+
+def latest_model(spark: SparkSession, base_dir: str) -> str | None:
+    """The path of the last classifier saved for ``base_dir``, if any.  A model
+    counts once its marker file stands beside it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_store(spark, base_dir))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return None
+    names = [status.getPath().toString() for status in files.listStatus(folder)]
+    return max((name.removesuffix(".saved") for name in names if name.endswith(".saved")), default=None)
+
+
+def mark_saved(spark: SparkSession, path: str) -> None:
+    """Makes the model at ``path`` the latest one."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.saved")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
 
 
 def predict_categories(ledger: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -176,21 +196,20 @@ def predict_categories(ledger: DataFrame, model: PipelineModel | None) -> DataFr
     return predict_with(model, rows).select("id", "predicted_category")
 
 
-def _model_path(spark: SparkSession) -> str:
-    return scratch_path(spark, f"category-model-{uuid.uuid4().hex}")
-
-
 def run_train_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    per_category, _ = train_category_model(Tables(spark, base_dir).ledger, _model_path(spark))
+    """Trains on the ledger and saves the model for later predictions."""
+    path = f"{_store(spark, base_dir)}/{time.time_ns()}-{uuid.uuid4().hex}"
+    per_category, model = train_category_model(Tables(spark, base_dir).ledger, path)
+    if model is not None:
+        mark_saved(spark, path)
     return per_category
 
 
 def run_predict_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train on the ledger, save, load the saved model and predict."""
-    ledger = Tables(spark, base_dir).ledger
-    path = _model_path(spark)
-    _, model = train_category_model(ledger, path)
-    return predict_categories(ledger, load_model(path) if model is not None else None)
+    """Predicts with the saved classifier; trains one first if there is none yet."""
+    if latest_model(spark, base_dir) is None:
+        run_train_category_model(spark, base_dir)
+    return predict_categories(Tables(spark, base_dir).ledger, load_model(latest_model(spark, base_dir)))
 
 
 def run_tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:

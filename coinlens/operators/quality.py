@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_AS_OF
 from coinlens.functions.dates import as_date
-from coinlens.functions.parse import is_number, to_number, to_ymd_date
+from coinlens.functions.parse import is_number, to_double, to_ymd_date
 from coinlens.functions.text import trim_space
 from coinlens.sources.tables import Tables
 
@@ -31,7 +31,7 @@ def validate_transactions(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataF
     """Every failed entry rule per uploaded line (uploads carry no category)."""
     desc_len = F.length("description")
     numeric = is_number(F.col("amount"))
-    value = to_number(F.col("amount"))
+    value = to_double(F.col("amount"))
     day = to_ymd_date(F.col("txn_date"))
     failed = failures(
         ("description_length", F.col("description").isNull() | ~desc_len.between(2, 255)),

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from coinlens import DEFAULT_AS_OF
 from coinlens.functions.dates import as_date
 from coinlens.functions.money import MONEY
-from coinlens.functions.numbering import group_positions
+from coinlens.functions.numbering import group_positions, with_new_ids
 from coinlens.functions.text import trim_space
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 POSTING_KEY = ["user_id", "date", "amount", "category"]
-# Longest date range a single posting run accepts (the calendar is broadcast).
-MAX_RANGE_DAYS = 366 * 20
 
 
 def active_recurring(rules: DataFrame) -> DataFrame:
@@ -55,8 +54,8 @@ def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day of [start, end] with its day of month."""
     first, last = as_date(start), as_date(end)
     span = (last - first).days
-    if span < 0 or span > MAX_RANGE_DAYS:
-        raise ValueError(f"posting range must be 0..{MAX_RANGE_DAYS} days, got {span}")
+    if span < 0:
+        raise ValueError(f"the posting range ends before it starts: {start} to {end}")
     return spark.range(span + 1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("date")
     ).withColumn("_dom", F.dayofmonth("date"))
@@ -87,7 +86,7 @@ def post_recurring(
     due = due.withColumn("_win", F.min("rule_id").over(first)).filter(
         F.col("rule_id") == F.col("_win")
     ).drop("_win")
-    existing = ledger.select(*POSTING_KEY).distinct()
+    existing = ledger.filter(F.col("date").between(as_date(start), as_date(end or start))).select(*POSTING_KEY)
     cond = [due[c].eqNullSafe(existing[c]) for c in POSTING_KEY]
     return due.join(existing, cond, "left_anti").select(
         "rule_id", "user_id", "date", "amount", "category", "description",
@@ -96,12 +95,9 @@ def post_recurring(
 
 
 def postings_as_ledger_rows(postings: DataFrame, ledger: DataFrame, entered_at: str) -> DataFrame:
-    """Ledger rows for postings: ids continue after the current maximum, in
-    (date, rule id) order, numbered without a single-task window."""
-    max_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    numbered = group_positions(postings, [], "date", ["rule_id"], name="_n")
-    return numbered.crossJoin(max_id).select(
-        (F.col("_max_id") + F.col("_n")).alias("id"),
+    """Ledger rows for postings: ids continue after the current maximum, numbered in many tasks."""
+    return with_new_ids(postings, ["rule_id", "date"], ledger).select(
+        "id",
         "user_id", "amount", "description", "category", "date", "is_auto_tagged",
         F.lit(entered_at).cast("timestamp").alias("created_at"),
     )
@@ -136,10 +132,8 @@ def append_recurring(rules: DataFrame, candidates: DataFrame) -> tuple[DataFrame
 def deactivate_recurring(rules: DataFrame, requests: DataFrame) -> DataFrame:
     """Soft-delete rules matched by a request on both id and owner."""
     hits = requests.select("id", "user_id").distinct().withColumn("_hit", F.lit(True))
-    return rules.join(hits, ["id", "user_id"], "left").select(
-        "id", "user_id",
-        F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("active")).alias("active"),
-    )
+    active = F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("active"))
+    return rules.join(hits, ["id", "user_id"], "left").withColumn("active", active).select(rules.columns)
 
 
 def run_active_recurring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +145,12 @@ def run_billing_countdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_validate_recurring(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_recurring(Tables(spark, base_dir).recurring_expenses)
+    rules = Tables(spark, base_dir).recurring_expenses
+    run = ChangeRun(spark, "recurring-rules")
+    appended, quarantine = append_recurring(rules.limit(0), rules)
+    run.write("recurring_expenses_appended", with_new_ids(appended.withColumnRenamed("id", "_old"), ["_old"], rules).drop("_old"))
+    run.write("quarantine", quarantine)
+    return validate_recurring(rules)
 
 
 DEFAULT_POSTING_START = (as_date(DEFAULT_AS_OF).replace(day=1)).isoformat()
@@ -160,7 +159,11 @@ DEFAULT_POSTING_START = (as_date(DEFAULT_AS_OF).replace(day=1)).isoformat()
 def run_post_recurring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings due over the month of the default run date."""
     t = Tables(spark, base_dir)
-    return post_recurring(spark, t.recurring_expenses, t.ledger, DEFAULT_POSTING_START, DEFAULT_AS_OF)
+    run = ChangeRun(spark, "recurring-postings")
+    due = post_recurring(spark, t.recurring_expenses, t.ledger, DEFAULT_POSTING_START, DEFAULT_AS_OF)
+    postings = run.write("postings", due)
+    run.write("ledger_appended", postings_as_ledger_rows(postings, t.ledger, DEFAULT_AS_OF))
+    return postings
 
 
 ACTIVE_RECURRING_SQL = """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlens.functions.numbering import group_positions
+from coinlens.functions.numbering import with_new_ids
 from coinlens.functions.text import sanitize
 from coinlens.operators.quality import signup_fields
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 
@@ -43,14 +44,12 @@ def append_users(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def users_with_signups(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new users table, refused requests).  New users get ids after the
-    current maximum in (requested_at, request_id) order and
+    current maximum and
     ``created_at = requested_at``."""
     decided = signup_decisions(requests, users)
-    accepted = decided.filter(F.col("reason").isNull()).withColumn("_day", F.to_date("requested_at"))
-    numbered = group_positions(accepted, [], "_day", ["requested_at", "request_id"], name="_n")
-    max_id = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    new_rows = numbered.crossJoin(max_id).select(
-        (F.col("_max_id") + F.col("_n")).alias("id"),
+    accepted = decided.filter(F.col("reason").isNull())
+    new_rows = with_new_ids(accepted, ["request_id"], users).select(
+        "id",
         sanitize(F.col("_raw_name"), 100).alias("name"),
         "email",
         F.col("requested_at").alias("created_at"),
@@ -68,6 +67,10 @@ def lookup_users(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def run_append_users(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
+    run = ChangeRun(spark, "sign-ups")
+    table, refused = users_with_signups(t.signup_requests, t.users)
+    run.write("users", table)
+    run.write("quarantine", refused)
     return append_users(t.signup_requests, t.users)
 
 

@@ -1,22 +1,54 @@
 """Raw bank-statement uploads: CSV files read by header name.
 
 A statement file has the columns ``Date``, ``Description``, ``Amount`` and
-optionally ``Type``, in any order.  Files are read in one pass without a
-header, each file's header row is found among its rows, and every data row
-takes its values by the position its file's header gives each name.  Files
-are not split (``multiLine``), so rows keep their order within a file and get
-their 1-based line number from that order.
+optionally ``Type``, in any order and among any others.  Records are counted
+from 1 per file; empty lines don't count.  A file without these names keeps its
+records, with null fields, so that they are rejected and reported, not lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-HEADER_NAMES = ["Date", "Description", "Amount", "Type"]
 FIELDS = {"Date": "txn_date", "Description": "description", "Amount": "amount", "Type": "txn_type"}
-MAX_COLUMNS = 8
+RECORDS = (
+    "upload_id long, line_no int, user_id long, file_name string, uploaded_at timestamp,"
+    " txn_date string, description string, amount string, txn_type string"
+)
+LONGEST_FIELD = 2**31 - 1
+
+
+def csv_records(content: str) -> Iterator[list[str | None]]:
+    """The four fields of each record after the header; an absent or empty field
+    of a short record is null."""
+    csv.field_size_limit(LONGEST_FIELD)
+    rows = (row for row in csv.reader(io.StringIO(content, newline="")) if row)
+    header = next(rows, [])
+    places = [header.index(name) if name in header else len(header) for name in FIELDS]
+    for row in rows:
+        yield [(row[at] or None) if at < min(len(row), len(header)) else None for at in places]
+
+
+def statement_lines(files: DataFrame) -> DataFrame:
+    """Records of whole files, given as ``upload_id, user_id, file_name,
+    uploaded_at, content``, a row each."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch.itertuples(index=False):
+                rows = pd.DataFrame(csv_records(file.content or ""), columns=list(FIELDS.values()), dtype=object)
+                rows["line_no"] = range(1, len(rows) + 1)
+                yield rows.assign(
+                    upload_id=file.upload_id, user_id=file.user_id, file_name=file.file_name, uploaded_at=file.uploaded_at
+                )
+
+    return files.select("upload_id", "user_id", "file_name", "uploaded_at", "content").mapInPandas(read, RECORDS)
 
 
 def read_statement_csv(spark: SparkSession, paths: list[str] | str, uploads: DataFrame) -> DataFrame:
@@ -24,39 +56,10 @@ def read_statement_csv(spark: SparkSession, paths: list[str] | str, uploads: Dat
 
     ``uploads`` maps each file (``file_path``, as Spark reports it, e.g.
     ``file:/...``) to ``upload_id``, ``user_id``, ``file_name`` and
-    ``uploaded_at``."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select("*", F.col("_metadata.file_path").alias("file_path"))
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    cols = [f"_c{i}" for i in range(MAX_COLUMNS)]
-    trimmed = [F.trim(F.col(c)) for c in cols]
-    is_header = F.array_contains(F.array(*trimmed), "Date") & F.array_contains(F.array(*trimmed), "Amount")
-    first = raw.groupBy("file_path").agg(F.min("_seq").alias("_first"))
-    rows = raw.join(first, "file_path")
-    headers = rows.filter((F.col("_seq") == F.col("_first")) & is_header).select(
-        "file_path", *[F.trim(F.col(c)).alias(f"_h{i}") for i, c in enumerate(cols)]
-    )
-    data = rows.filter(F.col("_seq") != F.col("_first")).join(headers, "file_path")
-    picked = []
-    for name, field in FIELDS.items():
-        value = F.lit(None).cast("string")
-        for i, c in enumerate(cols):
-            value = F.when(F.col(f"_h{i}") == name, F.col(c)).otherwise(value)
-        picked.append(value.alias(field))
-    line_order = Window.partitionBy("file_path").orderBy("_seq")
-    lines = data.select(
-        "file_path", F.row_number().over(line_order).cast("int").alias("line_no"), *picked
-    )
-    return lines.join(uploads, "file_path").select(
-        "upload_id", "line_no", "user_id", "file_name", "uploaded_at",
-        "txn_date", "description", "amount", "txn_type",
+    ``uploaded_at``.  Lines of a file that it lacks have nulls there, and the
+    file's path as name."""
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_path")
     )
+    files = files.join(uploads, "file_path", "left")
+    return statement_lines(files.withColumn("file_name", F.coalesce("file_name", "file_path")))

@@ -35,6 +35,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("txn_date", T.StringType()), ("description", T.StringType()),
         ("amount", T.StringType()), ("txn_type", T.StringType()),
     ),
+    "statement_files": _schema(
+        ("upload_id", T.LongType()), ("user_id", T.LongType()), ("file_name", T.StringType()),
+        ("uploaded_at", T.TimestampType()), ("content", T.StringType()),
+    ),
     "recurring_expenses": _schema(
         ("id", T.LongType()), ("user_id", T.LongType()), ("title", T.StringType()),
         ("amount", MONEY), ("category", T.StringType()), ("billing_day", T.IntegerType()),

@@ -1,4 +1,4 @@
-"""Streaming budget alerts and unread-alert counts (``applyInPandasWithState``).
+"""Streaming budget alerts (``applyInPandasWithState``) and unread-alert counts.
 
 Budget alerts keep, per (user, category, budget month), the amount spent in
 integer cents, the current entry day and which levels were sent that day.
@@ -6,10 +6,8 @@ Each expense contributes to the month of its ``date`` and is checked against
 the budget of the month it was entered, exactly as the batch replay does.
 State of a month is dropped once the watermark passes the month's end.
 
-Unread counts keep, per user, only the alerts that are still unread, the
-time of the user's latest read-all, and actions that arrived before their
-alert.  Keying by user makes the ownership rule automatic: an action only
-ever meets the requester's own alerts.
+Unread counts are built-in aggregates per user and alert, so they don't depend on
+the order in which alerts and requests arrive.
 """
 
 from __future__ import annotations
@@ -142,89 +140,49 @@ def run_stream_budget_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_budget_alerts(spark, table_path(base_dir, "ledger"), read_table(spark, base_dir, "budgets"), work)
 
 
-UNREAD_OUTPUT = "user_id long, unread long"
-UNREAD_STATE = (
-    "read_all_ms long, unread_ids array<long>, unread_ms array<long>, "
-    "pending_ids array<long>, pending_actions array<string>, pending_ms array<long>"
-)
-
-
-# Creation time used for alerts without one: no read-all ever covers them.
-NEVER = 2**62
-
-
-def _to_ms(ts) -> int:
-    return NEVER if pd.isna(ts) else int(pd.Timestamp(ts).value // 1_000_000)
-
+def alert_state_stream(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per user and alert: whether it was created unread, when, and whether its
+    owner read or deleted it.  ``alert_id`` is null for a user's read-all requests,
+    which keep their latest time.
 
-def _unread_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["_time", "_kind", "_seq"], kind="stable")
-    batch.columns = [c.lstrip("_") for c in batch.columns]
-    if state.exists:
-        read_all_ms, ids, ms, p_ids, p_act, p_ms = state.get
-        unread = dict(zip(ids, ms))
-        pending = list(zip(p_ids, p_act, p_ms))
-    else:
-        read_all_ms, unread, pending = -(2**62), {}, []
-    deleted_or_read = {i for i, _, _ in pending}
-    for row in batch.itertuples(index=False):
-        t = _to_ms(row.time)
-        if row.kind == 0:  # an alert is created
-            alert_id = int(row.alert_id)
-            if not pd.isna(row.is_read) and not bool(row.is_read):
-                if t > read_all_ms and alert_id not in deleted_or_read:
-                    unread[alert_id] = t
-        elif row.action == "read_all":
-            read_all_ms = max(read_all_ms, t)
-            unread = {i: c for i, c in unread.items() if c > read_all_ms}
-        elif row.action in ("read", "delete") and not pd.isna(row.alert_id):
-            alert_id = int(row.alert_id)
-            if alert_id in unread:
-                del unread[alert_id]
-            pending.append((alert_id, row.action, t))
-            deleted_or_read.add(alert_id)
-    watermark = state.getCurrentWatermarkMs()
-    pending = [p for p in pending if p[2] >= watermark]
-    state.update((
-        read_all_ms, list(unread.keys()), list(unread.values()),
-        [p[0] for p in pending], [p[1] for p in pending], [p[2] for p in pending],
-    ))
-    yield pd.DataFrame({"user_id": [user_id], "unread": [len(unread)]})
-
-
-def unread_count_stream(alerts: DataFrame, actions: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Per-user unread counts, emitted for the users touched by each micro-batch."""
+    All of these are order-free aggregates, so requests may come before their
+    alert and nothing has to be forgotten.
+    """
+    nothing = F.lit(None).cast("boolean")
     created = alerts.select(
-        "user_id", F.col("created_at").alias("_time"), F.lit(0).alias("_kind"),
-        F.col("id").alias("alert_id"), "is_read", F.lit(None).cast("string").alias("action"),
-        F.col("id").alias("_seq"),
+        "user_id", F.col("id").alias("alert_id"), (~F.col("is_read")).alias("unread"), F.lit(True).alias("created"),
+        F.col("created_at").alias("at"), nothing.alias("handled"),
     )
-    acted = actions.select(
-        "user_id", F.col("acted_at").alias("_time"), F.lit(1).alias("_kind"), "alert_id",
-        F.lit(None).cast("boolean").alias("is_read"), "action", F.col("action_id").alias("_seq"),
+    direct = F.col("action").isin("read", "delete") & F.col("alert_id").isNotNull()
+    acted = actions.filter(direct | (F.col("action") == "read_all")).select(
+        "user_id", F.when(direct, F.col("alert_id")).alias("alert_id"), nothing.alias("unread"),
+        nothing.alias("created"), F.when(~direct, F.col("acted_at")).alias("at"), direct.alias("handled"),
     )
-    return (
-        created.unionByName(acted)
-        .withWatermark("_time", delay)
-        .groupBy("user_id")
-        .applyInPandasWithState(_unread_state, UNREAD_OUTPUT, UNREAD_STATE, "update", GroupStateTimeout.NoTimeout)
+    return created.unionByName(acted).groupBy("user_id", "alert_id").agg(
+        F.max("created").alias("created"), F.max("unread").alias("unread"),
+        F.max("at").alias("at"), F.max("handled").alias("handled"),
     )
 
 
+def unread_counts(states: DataFrame) -> DataFrame:
+    """Unread alerts of every user who has an alert, from the latest states."""
+    read_all = states.filter(F.col("alert_id").isNull()).select("user_id", F.col("at").alias("read_all_at"))
+    alerts = states.filter(F.col("created")).join(read_all, "user_id", "left")
+    covered = F.coalesce(F.col("at") <= F.col("read_all_at"), F.lit(False)) | F.coalesce("handled", F.lit(False))
+    return alerts.groupBy("user_id").agg(F.count_if(F.col("unread") & ~covered).alias("unread"))
+
+
 def stream_unread_counts(
     spark: SparkSession, alerts_source: str, actions_source: str, work_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the unread-count stream over everything available; return the
-    latest count per user from the per-batch update files."""
+    """Run the alert-state stream over everything available; each micro-batch
+    writes the states it changed, and the counts follow from the latest ones."""
     out = os.path.join(work_dir, "updates")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out, f"batch_id={batch_id}")
-        )
+        df.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-    stream = unread_count_stream(
+    stream = alert_state_stream(
         read_stream(spark, alerts_source, "alerts", files_per_trigger),
         read_stream(spark, actions_source, "alert_actions", files_per_trigger),
     )
@@ -236,7 +194,8 @@ def stream_unread_counts(
         .start()
     )
     query.awaitTermination()
-    return latest_by_batch(spark.read.parquet(out), ["user_id"], ["unread"])
+    keys, values = ["user_id", "alert_id"], ["created", "unread", "at", "handled"]
+    return unread_counts(latest_by_batch(spark.read.parquet(out), keys, values))
 
 
 def run_stream_unread_counts(spark: SparkSession, base_dir: str) -> DataFrame:

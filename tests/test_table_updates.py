@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from coinlens.operators import alerts, ingest, users
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables, load_tables
 
 
@@ -34,13 +35,14 @@ def test_alert_rows_append(spark, small_dir):
 
 def test_write_ingest_end_to_end(spark, small_dir):
     t = Tables(spark, small_dir)
-    out = tempfile.mkdtemp(prefix="ingest-")
-    ingest.write_ingest(spark, t.statement_rows, t.ledger, out)
-    new_ledger = spark.read.parquet(os.path.join(out, "ledger"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    report = spark.read.parquet(os.path.join(out, "report"))
-    assert _unique(new_ledger)
-    added = new_ledger.count() - t.ledger.count()
+    run = ChangeRun(spark, "ingest-test")
+    result = ingest.write_ingest(run, t.statement_rows, t.ledger, t.statement_rows.select("upload_id", "user_id").distinct())
+    appended = spark.read.parquet(f"{run.path}/ledger_appended")
+    quarantine = spark.read.parquet(f"{run.path}/quarantine")
+    report = spark.read.parquet(f"{run.path}/report")
+    assert _unique(t.ledger.unionByName(appended))
+    added = appended.count()
+    assert result.filter("status = 'added'").count() == added and result.count() == t.statement_rows.count()
     assert added + quarantine.count() == t.statement_rows.count()
     assert report.agg(F.sum("rows_added")).collect()[0][0] == added
 
