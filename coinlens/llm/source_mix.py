@@ -184,7 +184,7 @@ def mix(docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_REPEATS) -
     rows = rows.withColumn("taken", F.size("positions") * F.col("size"))
     rows = rows.select(*docs.columns, "source_size", "target", "positions", "taken")
     first = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
-    return rows.withColumn("_first", first).repartitionByRange("_first").sortWithinPartitions("_first", "doc_id").drop("_first")
+    return rows.withColumn("_first", first).repartitionByRange("_first", "doc_id").sortWithinPartitions("_first", "doc_id").drop("_first")
 
 
 def rotating_schedules(docs: DataFrame, schedules: tuple = SCHEDULES) -> DataFrame:
