@@ -131,13 +131,15 @@ def category_distribution(ledger: DataFrame, side: str = "income") -> DataFrame:
 
 def _highlights(rows: DataFrame) -> DataFrame:
     top = F.struct(-F.col("total"), F.col("category"))
-    return _distribution(rows).groupBy("side").agg(
+    named = _distribution(rows).groupBy("side").agg(
         F.min_by(F.col("category"), top).alias("top_category"),
         F.min_by(F.col("share"), top).alias("top_share"),
         F.count(F.lit(1)).alias("categories"),
         F.sum("mean").alias("_sum_means"),
-    ).select(
-        "side", "top_category", "top_share", "categories",
+    )
+    # a side whose rows all lack a category has a row too
+    return rows.select("side").distinct().join(named, "side", "left").select(
+        "side", "top_category", "top_share", F.coalesce("categories", F.lit(0)).cast("bigint").alias("categories"),
         mean_money(F.col("_sum_means"), F.col("categories")).alias("mean_of_means"),
     )
 

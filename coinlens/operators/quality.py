@@ -13,6 +13,7 @@ from coinlens import DEFAULT_AS_OF
 from coinlens.functions.dates import as_date
 from coinlens.functions.parse import is_number, to_double, to_ymd_date
 from coinlens.functions.text import trim_space
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 # Largest amount the entry form accepts.
@@ -65,12 +66,25 @@ def validate_users(requests: DataFrame) -> DataFrame:
     return checked.select("request_id", (F.size("failures") == 0).alias("valid"), "failures")
 
 
+def split_by_checks(run: ChangeRun, rows: DataFrame, checks: DataFrame, keys: list[str]) -> DataFrame:
+    """Writes valid rows and a quarantine with the failed rules; returns ``checks``.
+    Rows equal in ``keys`` are copies of one another."""
+    checks = run.write("checks", checks)
+    run.write("valid", rows.join(checks.filter("valid"), keys, "left_semi"))
+    failed = checks.filter("not valid").select(*keys, "failures").dropDuplicates(keys)
+    run.write("quarantine", rows.join(failed, keys))
+    return checks
+
+
 def run_validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_transactions(Tables(spark, base_dir).statement_rows, DEFAULT_AS_OF)
+    lines = Tables(spark, base_dir).statement_rows
+    checks = validate_transactions(lines, DEFAULT_AS_OF)
+    return split_by_checks(ChangeRun(spark, "line-checks"), lines, checks, ["upload_id", "line_no"])
 
 
 def run_validate_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_users(Tables(spark, base_dir).signup_requests)
+    requests = Tables(spark, base_dir).signup_requests
+    return split_by_checks(ChangeRun(spark, "sign-up-checks"), requests, validate_users(requests), ["request_id"])
 
 
 _TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"

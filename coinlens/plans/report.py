@@ -7,13 +7,12 @@ cross joins of single rows and small lists are nested with ``collect_list``
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_MONTH
 from coinlens.operators import monitoring, platform
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 
@@ -21,8 +20,8 @@ def _one_row(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.struct(*df.columns).alias(name))
 
 
-def _as_list(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-    item = F.struct(*[F.col(c) for c in order], F.struct(*df.columns).alias("_v"))
+def _as_list(df: DataFrame, name: str, order: list[str | Column]) -> DataFrame:
+    item = F.struct(*order, F.struct(*df.columns).alias("_v"))
     return df.agg(F.transform(F.sort_array(F.collect_list(item)), lambda x: x["_v"]).alias(name))
 
 
@@ -59,7 +58,7 @@ def platform_report(
         .crossJoin(_as_list(monitoring.confusion_pairs(corrections), "confusion_pairs", ["rank"]))
         .crossJoin(_one_row(monitoring.model_drift(ledger, corrections, as_of, days), "drift"))
         .crossJoin(_as_list(monitoring.misclassified_categories(corrections), "misclassified",
-                            ["count", "original_category"]))
+                            [(-F.col("count")).alias("_most"), "original_category"]))
         .crossJoin(_as_list(monitoring.latest_model_metrics(metrics), "latest_metrics", ["rank"]))
     )
     return (
@@ -78,8 +77,8 @@ def report_json(report: DataFrame) -> DataFrame:
 
 
 def export_report(report: DataFrame, path: str) -> None:
-    """Write the report as JSON text (one document), keeping null fields."""
-    report_json(report).coalesce(1).write.mode("overwrite").text(os.path.join(path))
+    """Write the report as JSON text (one document) to a new folder, keeping null fields."""
+    report_json(report).coalesce(1).write.text(path)
 
 
 def run_platform_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,4 +87,7 @@ def run_platform_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_export_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_json(run_platform_report(spark, base_dir))
+    """The report document, written and read back."""
+    path = f"{ChangeRun(spark, 'platform-report').path}/report"
+    export_report(run_platform_report(spark, base_dir), path)
+    return spark.read.text(path).withColumnRenamed("value", "report")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinlens.sources.changes import ChangeRun
+
 MONEY = T.DecimalType(18, 2)
 
 
@@ -146,7 +148,7 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Typed load of the seven stored tables with per-table row counts.
 
     Returns one row per table: ``rows_in``, ``rows_kept`` and ``rows_rejected``.
-    With ``out_dir`` the kept rows are written as typed tables and the rejected
+    With ``out_dir``, a new folder, the kept rows are written as typed tables and the rejected
     rows to ``<out_dir>/quarantine/<table>``.
     """
     counts = []
@@ -154,8 +156,8 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         df = read_table(spark, base_dir, name)
         if out_dir is not None:
             kept, rejected = typed_table(df, name)
-            kept.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-            rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", name))
+            kept.write.parquet(os.path.join(out_dir, name))
+            rejected.write.parquet(os.path.join(out_dir, "quarantine", name))
         counts.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows_in"),
@@ -174,7 +176,8 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def load_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_tables(spark, base_dir)
+    """Loads the tables and writes them typed, with what was rejected."""
+    return load_tables(spark, base_dir, ChangeRun(spark, "typed-tables").path)
 
 
 def _load_tables_sql() -> str:
