@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinlens import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_MONTH
 from coinlens.functions.dates import as_date, in_month, month_of, shift_month
@@ -236,6 +237,33 @@ def user_retention(ledger: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DE
     )
 
 
+def retention_cohorts(users: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per sign-up month and months since, how many of its users have ledger rows.
+
+    The ledger is first reduced to a row per user and active month.  Months
+    before the sign-up and users without a sign-up time don't count."""
+    def month_number(date: str) -> Column:
+        return F.year(date) * 12 + F.month(date)
+
+    members = users.filter(F.col("created_at").isNotNull()).select(
+        F.col("id").alias("user_id"), month_of(F.col("created_at")).alias("cohort"),
+        month_number("created_at").alias("_joined"),
+    )
+    sizes = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = ledger.select("user_id", month_number("date").alias("_month")).distinct()
+    since = F.col("_month") - F.col("_joined")
+    counts = (
+        active.join(members, "user_id")
+        .filter(since >= 0)
+        .groupBy("cohort", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return counts.join(sizes, "cohort").select(
+        "cohort", "months_since", "cohort_size", "active_users",
+        percent(F.col("active_users"), F.col("cohort_size"), out=T.DecimalType(5, 2)).alias("rate"),
+    )
+
+
 def _spikes(rows: DataFrame, k: int) -> DataFrame:
     rows = rows.filter(F.col("category").isNotNull()).select("side", "id", "user_id", "category", "value", "date")
     w = Window.partitionBy("side", "user_id", "category").orderBy(F.col("value").desc(), F.col("id").asc())
@@ -338,6 +366,11 @@ def run_user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_retention(Tables(spark, base_dir).ledger)
 
 
+def run_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return retention_cohorts(t.users, t.ledger)
+
+
 def run_spending_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return spending_spikes_both(Tables(spark, base_dir).ledger)
 
@@ -445,3 +478,14 @@ SELECT side, CAST(rank AS INTEGER) AS rank, user_id, category, CAST(n AS BIGINT)
        {sql_round2('total', 'n')} AS mean, CAST(mx AS DECIMAL(18,2)) AS max, date
 FROM k WHERE rank <= 10
 """
+
+RETENTION_COHORTS_SQL = f"""
+WITH u AS (SELECT id, date_trunc('month', created_at) AS joined FROM users WHERE created_at IS NOT NULL),
+s AS (SELECT joined, count(*) AS size FROM u GROUP BY 1),
+a AS (SELECT u.joined, CAST(date_diff('month', u.joined, date_trunc('month', l.date)) AS INTEGER) AS months_since,
+             count(DISTINCT u.id) AS active
+      FROM u JOIN ledger l ON l.user_id = u.id WHERE l.date >= u.joined GROUP BY 1, 2)
+SELECT strftime(a.joined, '%Y-%m') AS cohort, months_since, CAST(size AS BIGINT) AS cohort_size,
+       CAST(active AS BIGINT) AS active_users, {sql_pct('active', 'size', 'DECIMAL(5,2)')} AS rate
+FROM a JOIN s ON s.joined = a.joined
+"""

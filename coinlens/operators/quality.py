@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_AS_OF
 from coinlens.functions.dates import as_date
+from coinlens.functions.money import MONEY
 from coinlens.functions.parse import is_number, to_double, to_ymd_date
 from coinlens.functions.text import trim_space
 from coinlens.sources.changes import ChangeRun
@@ -76,6 +77,24 @@ def split_by_checks(run: ChangeRun, rows: DataFrame, checks: DataFrame, keys: li
     return checks
 
 
+def double_entries(ledger: DataFrame) -> DataFrame:
+    """Ledger entries booked more than once, as after a repeated upload.
+
+    Rows with the same user, date, amount and description are one entry, whatever
+    category they were given.  ``extra_ids`` are all of its ids but the lowest,
+    ``extra_amount`` is what they add to the user's totals (null if that is too
+    large for the column).  Nothing is deleted: like purchases on a day can be real.
+    """
+    entry = ["user_id", "date", "amount", "description"]
+    ids = ledger.groupBy(*entry).agg(F.sort_array(F.collect_list("id")).alias("_ids")).filter(F.size("_ids") > 1)
+    extras = F.size("_ids") - 1
+    return ids.select(
+        F.col("_ids")[0].alias("first_id"), *entry,
+        F.slice("_ids", F.lit(2), extras).alias("extra_ids"),
+        (F.col("amount") * extras).try_cast(MONEY).alias("extra_amount"),
+    )
+
+
 def run_validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = Tables(spark, base_dir).statement_rows
     checks = validate_transactions(lines, DEFAULT_AS_OF)
@@ -87,6 +106,10 @@ def run_validate_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_by_checks(ChangeRun(spark, "sign-up-checks"), requests, validate_users(requests), ["request_id"])
 
 
+def run_double_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return double_entries(Tables(spark, base_dir).ledger)
+
+
 _TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
 _NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _YMD = r"'^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'"
@@ -124,3 +147,9 @@ f AS (
   FROM r)
 SELECT request_id, len(failures) = 0 AS valid, failures FROM f
 """
+
+DOUBLE_ENTRIES_SQL = """
+SELECT min(id) AS first_id, user_id, date, amount, description, list_sort(list(id))[2:] AS extra_ids,
+       CAST(sum(amount) - amount AS DECIMAL(18,2)) AS extra_amount
+FROM ledger GROUP BY user_id, date, amount, description HAVING count(*) > 1
+"""
