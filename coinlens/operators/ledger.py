@@ -37,6 +37,15 @@ def totals_by_user(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_amounts(ledger: DataFrame) -> DataFrame:
+    """The ledger reduced to a row per user, category, month and sign of the amount.
+
+    ``amount`` is the sum and ``date`` the month's first day, so every job that only
+    adds up amounts by user, category or month gives the same result on it."""
+    keys = ["user_id", "category", F.trunc("date", "month").alias("date"), F.signum("amount").alias("_sign")]
+    return ledger.groupBy(*keys).agg(money(F.sum("amount")).alias("amount")).drop("_sign")
+
+
 def financial_summary(users: DataFrame, ledger: DataFrame) -> DataFrame:
     """All-time income, expense and savings per user; zeros without rows."""
     totals = totals_by_user(ledger.select("user_id", "amount"))

@@ -7,15 +7,18 @@ bounded or per-month rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_MONTH
 from coinlens.functions.dates import in_month
 from coinlens.functions.money import MONEY
 from coinlens.operators.budgets import budget_status, unread_counts
-from coinlens.operators.ledger import available_months, expense_by_category, financial_summary, recent_transactions
+from coinlens.operators.ledger import (
+    available_months, expense_by_category, financial_summary, monthly_amounts, recent_transactions,
+)
 from coinlens.operators.scoring import health_score
+from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
 
@@ -57,37 +60,54 @@ def transaction_history(users: DataFrame, ledger: DataFrame, month: str = DEFAUL
 
 
 def user_dashboard(
-    users: DataFrame, ledger: DataFrame, budgets: DataFrame, alerts: DataFrame, month: str = DEFAULT_MONTH
+    users: DataFrame, ledger: DataFrame, amounts: DataFrame, budgets: DataFrame, alerts: DataFrame,
+    month: str = DEFAULT_MONTH,
 ) -> DataFrame:
-    """One snapshot per user: recent rows, totals, categories, health score,
-    budgets of ``month``, unread alerts and months with activity."""
-    ids = users.select(F.col("id").alias("user_id"))
-    recent = _nested(recent_transactions(ledger), "user_id", "recent",
-                     ["id", "date", "amount", "description", "category"], ["rank"])
-    totals = financial_summary(users, ledger).select(
-        "user_id", F.struct("income", "expense", "savings").alias("totals")
-    )
-    cats = _nested(expense_by_category(ledger).withColumn("_neg", -F.col("total")), "user_id", "categories",
-                   ["category", "total"], ["_neg", "category"])
-    score = health_score(users, ledger).select("user_id", F.struct("score", "s", "e", "c").alias("health"))
-    status = _nested(budget_status(budgets, ledger, month), "user_id", "budgets",
-                     ["budget_id", "category", "limit_amount", "spent", "remaining", "percentage", "status"],
-                     ["category", "budget_id"])
-    unread = unread_counts(alerts)
-    months = _nested(available_months(ledger), "user_id", "months", ["month"], ["month"], desc=True)
-    out = ids
-    for part in (recent, totals, cats, score, status, unread, months):
+    """One snapshot per user: recent rows, totals and categories of all time and of
+    ``month``, health score, budgets of ``month``, unread alerts (their number and the
+    latest ones) and months with activity.
+
+    ``amounts`` is :func:`monthly_amounts` of the ledger, best as a stored table: all
+    parts but the recent rows come from it."""
+    in_this = amounts.filter(in_month(F.col("date"), month))
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        return financial_summary(users, rows).select("user_id", F.struct("income", "expense", "savings").alias(name))
+
+    def categories(rows: DataFrame, name: str) -> DataFrame:
+        return _nested(expense_by_category(rows).withColumn("_neg", -F.col("total")), "user_id", name,
+                       ["category", "total"], ["_neg", "category"])
+
+    lists = [
+        _nested(recent_transactions(ledger), "user_id", "recent",
+                ["id", "date", "amount", "description", "category"], ["rank"]),
+        categories(amounts, "categories"),
+        categories(in_this, "month_categories"),
+        _nested(budget_status(budgets, amounts, month), "user_id", "budgets",
+                ["budget_id", "category", "limit_amount", "spent", "remaining", "percentage", "status"],
+                ["category", "budget_id"]),
+        _nested(latest_unread(alerts), "user_id", "latest_unread",
+                ["id", "alert_type", "category", "title", "created_at"], ["rank"]),
+        _nested(available_months(amounts), "user_id", "months", ["month"], ["month"], desc=True),
+    ]
+    score = health_score(users, amounts).select("user_id", F.struct("score", "s", "e", "c").alias("health"))
+    out = users.select(F.col("id").alias("user_id"))
+    for part in (totals(amounts, "totals"), totals(in_this, "month_totals"), score, unread_counts(alerts), *lists):
         out = out.join(part, "user_id", "left")
     return out.select(
-        "user_id", "totals", "health",
-        F.coalesce("recent", F.array()).alias("recent"),
-        F.coalesce("categories", F.array()).alias("categories"),
-        F.coalesce("budgets", F.array()).alias("budgets"),
+        "user_id", "totals", "month_totals", "health",
         F.coalesce("unread", F.lit(0)).cast("bigint").alias("unread_alerts"),
-        F.coalesce("months", F.array()).alias("months"),
+        *[F.coalesce(name, F.array()).alias(name) for name in (part.columns[1] for part in lists)],
     )
 
 
+def latest_unread(alerts: DataFrame, k: int = 5) -> DataFrame:
+    """Each user's ``k`` latest unread alerts, ranked."""
+    latest = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
+    unread = alerts.filter(F.col("is_read") == F.lit(False))
+    return unread.withColumn("rank", F.row_number().over(latest)).filter(F.col("rank") <= k)
+
+
 def run_transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return transaction_history(t.users, t.ledger, DEFAULT_MONTH)
@@ -95,7 +115,8 @@ def run_transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_user_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return user_dashboard(t.users, t.ledger, t.budgets, t.alerts, DEFAULT_MONTH)
+    amounts = ChangeRun(spark, "dashboard").write("monthly_amounts", monthly_amounts(t.ledger))
+    return user_dashboard(t.users, t.ledger, amounts, t.budgets, t.alerts, DEFAULT_MONTH)
 
 
 TRANSACTION_HISTORY_SQL = f"""
