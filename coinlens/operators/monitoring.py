@@ -73,12 +73,26 @@ def correction_rate(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def model_drift(ledger: DataFrame, corrections: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """Recent correction rate minus the all-time rate, and its status."""
-    counts = classifier_counts(ledger, corrections, as_of, days)
-    return counts.select(
+    return classifier_counts(ledger, corrections, as_of, days).select(*_drift_columns())
+
+
+def _drift_columns() -> list[F.Column]:
+    return [
         F.round(_rate("recent_corrections", "recent_tagged"), 2).cast(RATE).alias("recent_rate"),
         F.round(_rate("corrections", "auto_tagged"), 2).cast(RATE).alias("overall_rate"),
         _drift().alias("drift"),
-    ).withColumn("status", drift_status(F.col("drift")))
+        drift_status(_drift()).alias("status"),
+    ]
+
+
+def classifier_summary(ledger: DataFrame, corrections: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Accuracy, correction rate and drift as three nested columns of one row, from one pass over each table."""
+    totals = ["auto_tagged", "corrections"]
+    return classifier_counts(ledger, corrections, as_of, days).select(
+        F.struct(*totals, _accuracy().alias("accuracy")).alias("accuracy"),
+        F.struct(*totals, _correction_rate().alias("correction_rate")).alias("correction_rate"),
+        F.struct(*_drift_columns()).alias("drift"),
+    )
 
 
 def model_health(ledger: DataFrame, corrections: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:

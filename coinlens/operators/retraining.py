@@ -35,7 +35,7 @@ def corrected_labels(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def retrain(labelled: DataFrame, model_path: str | None = None) -> tuple[DataFrame, PipelineModel | None]:
+def retrain_category_model(labelled: DataFrame, model_path: str | None = None) -> tuple[DataFrame, PipelineModel | None]:
     """Fit on four fifths of the labelled rows, test on the others.
 
     Rows are held out by a hash of their id, so reruns hold out the same ones.
@@ -72,7 +72,7 @@ def run_retrain_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
     run = ChangeRun(spark, "retraining")
     labelled = run.write("labelled", corrected_labels(t.ledger, t.model_corrections))
     path = new_model_path(spark, base_dir)
-    report, model = retrain(labelled, path)
+    report, model = retrain_category_model(labelled, path)
     report = run.write("report", report)
     if model is None:
         return report

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_MONTH
 from coinlens.operators import monitoring, platform
+from coinlens.operators.ledger import monthly_amounts
 from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
 
@@ -28,35 +29,37 @@ def _as_list(df: DataFrame, name: str, order: list[str | Column]) -> DataFrame:
 def platform_report(
     users: DataFrame,
     ledger: DataFrame,
+    amounts: DataFrame,
     corrections: DataFrame,
     metrics: DataFrame,
     as_of: str = DEFAULT_AS_OF,
     month: str = DEFAULT_MONTH,
     days: int = DEFAULT_DAYS,
 ) -> DataFrame:
-    """One row with ``metrics``, ``trends`` and ``model`` sections."""
+    """One row with ``metrics``, ``trends`` and ``model`` sections.
+
+    ``amounts`` is ``monthly_amounts`` of the ledger, best as a stored table: the
+    parts that only add up amounts come from it."""
     user_metrics = (
         _one_row(platform.total_users(users), "users")
         .crossJoin(_one_row(platform.active_users(users, ledger, as_of, days), "activity"))
-        .crossJoin(_as_list(platform.avg_monthly_spending(ledger, month), "avg_monthly_spending", ["side"]))
-        .crossJoin(_one_row(platform.avg_savings_rate(ledger, month), "avg_savings_rate"))
+        .crossJoin(_as_list(platform.avg_monthly_spending(amounts, month), "avg_monthly_spending", ["side"]))
+        .crossJoin(_one_row(platform.avg_savings_rate(amounts, month), "avg_savings_rate"))
         .crossJoin(_as_list(platform.category_distribution_both(ledger),
                             "category_distribution", ["side", "category"]))
         .crossJoin(_one_row(platform.user_retention(ledger, as_of, days), "retention"))
     )
     trends = (
-        _as_list(platform.category_growth_both(ledger, month), "category_growth",
+        _as_list(platform.category_growth_both(amounts, month), "category_growth",
                  ["side", "category"])
-        .crossJoin(_as_list(platform.seasonal_trends_both(ledger, int(month[5:7])),
+        .crossJoin(_as_list(platform.seasonal_trends_both(amounts, int(month[5:7])),
                             "seasonal_trends", ["side", "category"]))
         .crossJoin(_as_list(platform.spending_spikes_both(ledger), "spending_spikes",
                             ["side", "rank"]))
     )
     model = (
-        _one_row(monitoring.categorization_accuracy(ledger, corrections), "accuracy")
-        .crossJoin(_one_row(monitoring.correction_rate(ledger, corrections), "correction_rate"))
+        monitoring.classifier_summary(ledger, corrections, as_of, days)
         .crossJoin(_as_list(monitoring.confusion_pairs(corrections), "confusion_pairs", ["rank"]))
-        .crossJoin(_one_row(monitoring.model_drift(ledger, corrections, as_of, days), "drift"))
         .crossJoin(_as_list(monitoring.misclassified_categories(corrections), "misclassified",
                             [(-F.col("count")).alias("_most"), "original_category"]))
         .crossJoin(_as_list(monitoring.latest_model_metrics(metrics), "latest_metrics", ["rank"]))
@@ -83,7 +86,8 @@ def export_report(report: DataFrame, path: str) -> None:
 
 def run_platform_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return platform_report(t.users, t.ledger, t.model_corrections, t.model_metrics)
+    amounts = ChangeRun(spark, "platform-amounts").write("monthly_amounts", monthly_amounts(t.ledger))
+    return platform_report(t.users, t.ledger, amounts, t.model_corrections, t.model_metrics)
 
 
 def run_export_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,5 +78,5 @@ def test_retraining_tests_on_rows_it_did_not_train_on(spark, data_root):
 def test_one_label_gives_no_model_and_no_test(spark):
     ledger = table(spark, "ledger", [ledger_row(i, 1, -5, "2026-01-01", "Food") for i in range(20)])
     labelled = retraining.corrected_labels(ledger, table(spark, "model_corrections", []))
-    report, model = retraining.retrain(labelled)
+    report, model = retraining.retrain_category_model(labelled)
     assert model is None and [tuple(r) for r in report.collect()] == [("Food", 20, 0, 0, 0, 0)]

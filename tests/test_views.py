@@ -1,11 +1,13 @@
-"""The user dashboard on small tables made up for the test."""
+"""The user dashboard on small tables made up for the test, and the report against its single jobs."""
 
+from coinlens.operators import monitoring, platform
 from coinlens.operators.ledger import monthly_amounts
 from coinlens.operators.scoring import health_score
 from coinlens.plans.dashboard import user_dashboard
+from coinlens.plans.report import run_platform_report
 from coinlens.sources.tables import Tables
 from tests.frames import d, ledger_row, m, table, ts, users_table
-from tests.helpers import spark_rows
+from tests.helpers import norm, spark_rows
 
 
 def test_dashboard_values(spark):
@@ -34,3 +36,20 @@ def test_dashboard_values(spark):
 def test_scores_from_monthly_amounts_equal_those_from_the_ledger(spark, odd_dir):
     t = Tables(spark, odd_dir)
     assert spark_rows(health_score(t.users, monthly_amounts(t.ledger))) == spark_rows(health_score(t.users, t.ledger))
+
+
+def test_report_sections_equal_the_single_jobs(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    report = run_platform_report(spark, odd_dir).first()
+
+    def same(section, job):
+        rows = section if isinstance(section, list) else [section]
+        assert sorted(map(str, map(norm, rows))) == sorted(map(str, map(norm, job.collect())))
+
+    same(report["metrics"]["avg_monthly_spending"], platform.avg_monthly_spending(t.ledger))
+    same(report["metrics"]["avg_savings_rate"], platform.avg_savings_rate(t.ledger))
+    same(report["trends"]["category_growth"], platform.category_growth_both(t.ledger))
+    same(report["trends"]["seasonal_trends"], platform.seasonal_trends_both(t.ledger))
+    same(report["model"]["accuracy"], monitoring.categorization_accuracy(t.ledger, t.model_corrections))
+    same(report["model"]["correction_rate"], monitoring.correction_rate(t.ledger, t.model_corrections))
+    same(report["model"]["drift"], monitoring.model_drift(t.ledger, t.model_corrections))
