@@ -54,46 +54,35 @@ def tokens(text: F.Column) -> F.Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
-def with_terms(rows: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Adds ``terms``: each distinct token of the description but stop words, with its
-    number of occurrences."""
-    words = tokens(F.col("description"))
-    kept = F.array_except(words, F.array(*[F.lit(w) for w in stop_words]).cast("array<string>"))
-    count = F.transform("_kept", lambda term: F.struct(
-        term.alias("term"), F.size(F.filter("_words", lambda word: word == term)).alias("tf")
-    ))
-    return rows.withColumn("_words", words).withColumn("_kept", kept).withColumn("terms", count).drop("_words", "_kept")
-
-
-def vocabulary(rows: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def term_rows(rows: DataFrame, stop_words: list[str]) -> DataFrame:
+    """(id, term) per token occurrence, stop words removed."""
+    spark = rows.sparkSession
+    stops = F.broadcast(spark.createDataFrame([(w,) for w in stop_words], "term string"))
+    exploded = rows.select("id", F.explode(tokens(F.col("description"))).alias("term"))
+    return exploded.join(stops, "term", "left_anti")
+
+
+def vocabulary(terms: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms with most occurrences (ties by term) and their df."""
-    counts = rows.select(F.explode("terms").alias("t")).groupBy("t.term").agg(
-        F.sum("t.tf").alias("occurrences"), F.count(F.lit(1)).alias("df")
+    counts = terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("df")
     )
     return counts.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(size)
 
 
 def tfidf_features(ledger: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
-    """Sparse TF-IDF weights (id, term, weight) of each training description.
-
-    Weights and norms are computed within each row, against a single row that
-    holds the vocabulary."""
-    training = training_set(ledger)
-    rows = with_terms(training, english_stop_words() if stop_words is None else stop_words)
-    idf = F.log((F.col("_n") + 1) / (F.col("df") + 1)) + 1
-    lookup = (
-        vocabulary(rows)
-        .crossJoin(training.agg(F.count(F.lit(1)).alias("_n")))
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", idf.alias("idf")))).alias("_idf"))
+    """Sparse TF-IDF weights (id, term, weight) of each training description."""
+    rows = training_set(ledger)
+    terms = term_rows(rows, english_stop_words() if stop_words is None else stop_words)
+    vocab = vocabulary(terms)
+    n_rows = rows.agg(F.count(F.lit(1)).alias("_n"))
+    idf = vocab.crossJoin(n_rows).select(
+        "term", (F.log((F.col("_n") + 1) / (F.col("df") + 1)) + 1).alias("_idf")
     )
-    known = F.filter("terms", lambda t: F.map_contains_key("_idf", t["term"]))
-    raw = F.transform(known, lambda t: F.struct(
-        t["term"].alias("term"), (t["tf"] * F.element_at("_idf", t["term"])).alias("raw")
-    ))
-    squares = F.aggregate("_raw", F.lit(0.0), lambda total, t: total + t["raw"] * t["raw"])
-    weighted = rows.crossJoin(F.broadcast(lookup)).select("id", raw.alias("_raw"))
-    exploded = weighted.select("id", F.sqrt(squares).alias("_norm"), F.explode("_raw").alias("t"))
-    return exploded.select("id", "t.term", (F.col("t.raw") / F.col("_norm")).alias("weight"))
+    tf = terms.join(F.broadcast(idf), "term").groupBy("id", "term", "_idf").agg(F.count(F.lit(1)).alias("_tf"))
+    raw = tf.select("id", "term", (F.col("_tf") * F.col("_idf")).alias("_raw"))
+    norms = raw.groupBy("id").agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
+    return raw.join(norms, "id").select("id", "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
 
 
 def feature_stages(terms: list[str], idf: list[float], stop_words: list[str]) -> list:
@@ -129,7 +118,7 @@ def train_category_model(
 def fit_categories(
     rows: DataFrame, model_path: str | None = None, stop_words: list[str] | None = None
 ) -> PipelineModel | None:
-    """The classifier for labelled rows (``description, category``), saved at ``model_path``.
+    """The classifier for labelled rows (``id, description, category``), saved at ``model_path``.
 
     Rows with the same vocabulary terms and label have the same features, so
     the fit runs on one row per (terms, label) weighted by its row count; with
@@ -141,7 +130,7 @@ def fit_categories(
     n, first, last = rows.agg(F.count(F.lit(1)), F.min("category"), F.max("category")).first()
     if first == last:
         return None
-    vocab = vocabulary(with_terms(rows, stop_words)).collect()  # at most VOCABULARY_SIZE rows
+    vocab = vocabulary(term_rows(rows, stop_words)).collect()  # at most VOCABULARY_SIZE rows
     words = [r["term"] for r in vocab]
     idf = [math.log((1 + n) / (1 + r["df"])) + 1 for r in vocab]
     if not words:
