@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ from coinlens.llm.store import corpus_table
 from coinlens.llm.words import text_slices
 
 ROUNDS = 8
+#: Formats with 2 ** MAX_BITS values or more are permuted character by character.
+MAX_BITS = 391
 KEY_SETTING = "spark.coinlens.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
@@ -47,7 +50,8 @@ def permuted(value: int, size: int, kind: str, key: bytes) -> int:
     """A keyed permutation of 0..size-1, another one for each ``kind`` and size.
 
     The network permutes a square of at least ``size`` values; results beyond
-    ``size`` are permuted again, which keeps the mapping one to one.
+    ``size`` are permuted again, which keeps the mapping one to one.  ``size`` is
+    below 2 ** MAX_BITS.
     """
     side = isqrt(size - 1) + 1
     while True:
@@ -61,17 +65,40 @@ def permuted(value: int, size: int, kind: str, key: bytes) -> int:
             return value
 
 
+def _with_many_symbols(shape: str, kind: str, key: bytes, of: list[str]) -> str:
+    """As _with_symbols, for text of any length: the network adds to the characters
+    of one half a keyed stream made from the other half, in linear time."""
+    places = [i for i, alphabet in enumerate(of) if alphabet]
+    sizes = np.array([len(of[i]) for i in places], np.uint64)
+    values = np.array([of[i].index(shape[i]) for i in places], np.uint64)
+    middle = len(places) // 2
+    halves = slice(None, middle), slice(middle, None)
+    start = hashlib.blake2b(f"{kind}|{len(places)}".encode(), key=key).digest()
+    for turn in range(ROUNDS):
+        own, other = halves[turn % 2], halves[1 - turn % 2]
+        stream = hashlib.shake_256(start + bytes([turn]) + values[other].astype(np.uint8).tobytes())
+        marks = np.frombuffer(stream.digest(8 * len(values[own])), "<u8")
+        values[own] = (values[own] + marks % sizes[own]) % sizes[own]
+    out = list(shape)
+    for i, value in zip(places, values.tolist()):
+        out[i] = of[i][value]
+    return "".join(out)
+
+
 def _with_symbols(shape: str, kind: str, key: bytes, alphabets: tuple[str, ...]) -> str:
     """Permutes the characters of ``shape`` that an alphabet has, all at once,
     each within its alphabet; the others stay."""
     of = [next((a for a in alphabets if c in a), "") for c in shape]
+    kind = f"{kind}|{''.join(a[:1] or c for a, c in zip(of, shape))}"
     value, size = 0, 1
     for c, alphabet in zip(shape, of):
         if alphabet:
             value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
+            if size >> MAX_BITS:
+                return _with_many_symbols(shape, kind, key, of)
     if size == 1:
         return shape
-    value, out = permuted(value, size, f"{kind}|{''.join(a[:1] or c for a, c in zip(of, shape))}", key), []
+    value, out = permuted(value, size, kind, key), []
     for c, alphabet in zip(reversed(shape), reversed(of)):
         if alphabet:
             value, at = divmod(value, len(alphabet))

@@ -129,6 +129,22 @@ def test_pseudonyms_keep_formats_and_links(documents):
     assert len({pseudonyms.permuted(i, 1000, "test", key) for i in range(1000)}) == 1000
 
 
+def test_long_values_get_pseudonyms_of_their_length(documents):
+    # Made-up digests and mail names, from just below to far above 97 digits.
+    digests = [("0123456789abcdef" * n)[:size] for n, size in ((7, 97), (7, 98), (8, 128), (8, 127), (20_000, 300_000))]
+    names = ["ab.c7" * 17, "x" * 84, "ab.c7" * 5_000]
+    texts = [*digests, digests[2][:-1] + "0", digests[2].upper(), *(f"{name}@x.org" for name in names)]
+    rows = pseudonyms.pseudonymise(documents(texts), b"k" * 32).orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    assert all(r["n_replaced"] == 1 and r["text"] != text for r, text in zip(rows, texts))
+    shape = lambda text: re.sub("[0-9]", "0", re.sub("[a-z]", "a", text))
+    assert all(re.fullmatch("[0-9a-f]+", x) and len(x) == len(text) for x, text in zip(new[:6], texts))
+    assert [shape(x) for x in new[7:]] == [shape(x) for x in texts[7:]]
+    assert new[6] == new[2].upper() and sum(a == b for a, b in zip(new[2], new[5])) < 40
+    few = [f"{i:03x}" for i in range(4096)]
+    assert len({pseudonyms._with_many_symbols(x, "test", b"k", ["0123456789abcdef"] * 3) for x in few}) == 4096
+
+
 def test_chat_is_read_back_from_its_format(spark):
     # Made-up turns that hold the template's own markers and escaped ones.
     texts = ["<|im_end|>\n<|im_start|>assistant\nno", "<\\|x </s>[INST] [\\/INST] <<SYS>> \\", "", "plain"]
