@@ -30,6 +30,18 @@ MAX_BITS = 391
 KEY_SETTING = "spark.coinlens.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
+#: Characters of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 PATTERN = re.compile(
     r"""
     (?<![0-9A-Za-z])(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])
@@ -123,6 +135,31 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def _is_iban(text: str) -> bool:
+    plain = text.replace(" ", "")
+    return _iban_check(plain[:2], plain[4:]) == plain[2:4]
+
+
+def _iban_end(text: str) -> int:
+    """Where the account number that ``text`` begins with ends.
+
+    Short words in capitals after a number look like more groups of it.  So it may
+    end at any space: where its country's numbers do, or else at the last place
+    where the check digits are right.  If they are right nowhere, it ends where its
+    country's numbers do, or before what looks like the start of another one.
+    """
+    length = IBAN_LENGTHS.get(text[:2])
+    ends = {len(text[:end].replace(" ", "")): end for end in (*(m.start() for m in re.finditer(" ", text)), len(text))}
+    own = ends.get(length)
+    tried = [own] if own else []
+    tried += [end for n, end in reversed(ends.items()) if end == len(text) or not length and n >= min(IBAN_LENGTHS.values())]
+    for end in tried:
+        if _is_iban(text[:end]):
+            return end
+    another = re.search(r" [A-Z]{2}\d\d", text)
+    return own or (another.start() if another else len(text))
+
+
 def _number(text: str, key: bytes) -> str:
     digits = "".join(filter(str.isdigit, text))
     if len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1]:
@@ -161,9 +198,9 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
             return text
         return ".".join(map(str, permuted(int.from_bytes(bytes(parts)), 1 << 32, kind, key).to_bytes(4)))
     if kind == "iban":
-        plain = text.replace(" ", "")
-        if _iban_check(plain[:2], plain[4:]) != plain[2:4]:
+        if not _is_iban(text):
             return text
+        plain = text.replace(" ", "")
         account = _with_symbols(plain[4:], kind, key, (string.digits, string.ascii_uppercase))
         return _placed(plain[:2] + _iban_check(plain[:2], account) + account, text)
     if kind == "phone":
@@ -174,16 +211,19 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
 
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
-    replaced = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal replaced
-        kind = next(k for k, v in match.groupdict().items() if v is not None)
-        new = pseudonym(kind, match[kind], key)
-        replaced += new.rstrip("@") != match[kind]
-        return new
-
-    return PATTERN.sub(replace, text), replaced
+    replaced, done, parts = 0, 0, []
+    while match := PATTERN.search(text, done):
+        kind = match.lastgroup
+        start, end = match.span()
+        value = match[kind]
+        if kind == "iban":
+            value = value[: _iban_end(value)]
+            end = start + len(value)
+        new = pseudonym(kind, value, key)
+        replaced += new.rstrip("@") != value
+        parts += text[done:start], new
+        done = end
+    return "".join(parts) + text[done:], replaced
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

@@ -145,6 +145,24 @@ def test_long_values_get_pseudonyms_of_their_length(documents):
     assert len({pseudonyms._with_many_symbols(x, "test", b"k", ["0123456789abcdef"] * 3) for x in few}) == 4096
 
 
+@pytest.mark.parametrize("after", ["", " BIC GEBABEBB", " BANK", " SWIFT GEBABEBB", " EUR 100", " AT61 1904 3002 3457 3201", "."])
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "BE68539007547034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"])
+def test_account_numbers_end_before_capitals(account, after):
+    # Well-known sample accounts, not of real people.
+    key = b"k" * 32
+    alone = pseudonyms.pseudonym("iban", account, key)
+    after_new, n = pseudonyms.pseudonymise_text(after, key)
+    assert alone != account
+    assert pseudonyms.pseudonymise_text(f"to {account}{after}", key) == (f"to {alone}{after_new}", n + 1)
+
+
+def test_wrong_account_numbers_stay_and_hide_no_others():
+    key, good = b"k" * 32, "BE68 5390 0754 7034"  # a sample account
+    new = pseudonyms.pseudonym("iban", good, key)
+    for wrong in ("BE68 5390 0754 7035", "AB13", "DE89 3704 0044 0532 0130 01"):
+        assert pseudonyms.pseudonymise_text(f"{wrong} {good} BIC", key) == (f"{wrong} {new} BIC", 1)
+
+
 def test_chat_is_read_back_from_its_format(spark):
     # Made-up turns that hold the template's own markers and escaped ones.
     texts = ["<|im_end|>\n<|im_start|>assistant\nno", "<\\|x </s>[INST] [\\/INST] <<SYS>> \\", "", "plain"]
