@@ -13,6 +13,7 @@ import hashlib
 import re
 import secrets
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from math import isqrt
@@ -48,10 +49,10 @@ PATTERN = re.compile(
     |(?<![\w.+-])(?P<email>[\w.+-]+)@(?=[\w-]+(?:\.[\w-]+)+)
     |(?<![0-9A-Za-z])(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?)(?![0-9A-Za-z])
     |(?<![\d.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-    |(?<!\d)(?P<day>\d{4}-\d\d-\d\d|\d\d?([./])\d\d?\6\d{4})(?!\d)
+    |(?<!\d)(?P<day>\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?([./])\d\d?\6\d{4})(?!\d)
     |(?P<phone>\+\d{1,3}[ ]?\(\d{1,4}\)[ ]?\d{3}[ -]?\d{4}|\(\d{3}\)[ ]?\d{3}-\d{4}
         |\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|(?<!\d)\d{3}[-.]\d{2,3}[-.]\d{4})(?!\d)
-    |(?<!\d)(?P<number>\d{4}([ -])\d{4}\9\d{4}\9\d{1,7}|\d{8,19})(?!\d)
+    |(?<!\d)(?P<number>\d{4}([ -])\d{4}\9\d{4}\9\d{1,7}|\d{4}([ -])\d{6}\10\d{5}|\d{8,19})(?!\d)
     """,
     re.VERBOSE,
 )
@@ -171,18 +172,30 @@ def _number(text: str, key: bytes) -> str:
             return _placed(digits, text)
 
 
+@lru_cache(maxsize=1)
+def _late_days() -> list[dt.date]:
+    """All dates after the 12th of their month."""
+    days = (FIRST_DAY + dt.timedelta(n) for n in range((LAST_DAY - FIRST_DAY).days + 1))
+    return [day for day in days if day.day > 12]
+
+
 def _day(text: str, key: bytes) -> str:
     parts = [int(x) for x in re.split(r"[-./]", text)]
-    year_first = "-" in text
+    mark = "-" if "-" in text else "/" if "/" in text else "."
+    year_first = text[:4].isdigit()
+    month_first = not year_first and mark == "/" and parts[0] <= 12 < parts[1]
     try:
-        day = dt.date(*parts) if year_first else dt.date(parts[2], parts[1], parts[0])
+        day = dt.date(*parts) if year_first else dt.date(parts[2], *(parts[:2] if month_first else parts[1::-1]))
     except ValueError:
         return text
     if not FIRST_DAY <= day <= LAST_DAY:
         return text
+    if month_first:  # stays a date that can't be read day first, so it equals no other one's pseudonym
+        late = _late_days()
+        return f"{late[permuted(bisect_left(late, day), len(late), 'month first', key)]:%m/%d/%Y}"
     days = permuted((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "day", key)
     day = FIRST_DAY + dt.timedelta(days)
-    return f"{day:%Y-%m-%d}" if year_first else f"{day:%d}{text[-5]}{day:%m}{text[-5]}{day:%Y}"
+    return f"{day:%Y{mark}%m{mark}%d}" if year_first else f"{day:%d{mark}%m{mark}%Y}"
 
 
 def pseudonym(kind: str, text: str, key: bytes) -> str:
@@ -231,8 +244,10 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
     Replaced are e-mail names, IP addresses, phone, card, bank account and other
     numbers of 8 to 19 digits, dates of the years 1900 to 2099, and hexadecimal
-    secrets.  Impossible values, such as 31 February, stay, as does all other
-    text.  A null text stays null.  A column named ``n_replaced`` is replaced.
+    secrets.  Dates are 2024-12-31, 2024/12/31, 31.12.2024 or 31/12/2024, and
+    12/31/2024 where only the month can come first; these have pseudonyms of
+    their own, the others share one per date.  Impossible values, such as
+    31 February, stay, as does all other text.  A null text stays null.  A column named ``n_replaced`` is replaced.
     """
     docs = docs.drop("n_replaced")
 

@@ -1,5 +1,6 @@
 """Text operators against plain Python on small, odd rows (all made up)."""
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -163,6 +164,31 @@ def test_wrong_account_numbers_stay_and_hide_no_others():
         assert pseudonyms.pseudonymise_text(f"{wrong} {good} BIC", key) == (f"{wrong} {new} BIC", 1)
 
 
+def test_slash_dates_keep_their_order():
+    key = b"k" * 32
+    new = lambda text: pseudonyms.pseudonymise_text(text, key)[0]
+    read = lambda text, order: dt.datetime.strptime(text, order).date()
+    assert read(new("2024/12/31"), "%Y/%m/%d") == read(new("2024-12-31"), "%Y-%m-%d") == read(new("31/12/2024"), "%d/%m/%Y")
+    assert new("2024/1/5") == new("2024/01/05") != "2024/01/05" and new("05/01/2024") == new("5/1/2024")
+    month_first = [f"{month:02}/{day}/{year}" for year in range(1900, 2100) for month in range(1, 13) for day in (13, 28)]
+    permuted = {new(text) for text in month_first}
+    assert len(permuted) == len(month_first) and all(read(x, "%m/%d/%Y").day > 12 for x in permuted)
+    for impossible in ("02/30/2024", "13/13/2024", "2024/02/30", "2024/13/01", "12/31/1899", "12.31.2024"):
+        assert new(impossible) == impossible
+
+
+def test_cards_in_groups_of_4_6_5_stay_valid():
+    # A card number for trials, and one with a wrong check digit.
+    for mark in " -":
+        card, n = pseudonyms.pseudonymise_text(f"card 3782{mark}822463{mark}10005.", b"k" * 32)
+        digits = "".join(filter(str.isdigit, card))
+        assert n == 1 and re.fullmatch(rf"card \d{{4}}{mark}\d{{6}}{mark}\d{{5}}\.", card) and digits != "378282246310005"
+        assert pseudonyms.luhn_digit(digits[:-1]) == digits[-1]
+        assert digits == pseudonyms.pseudonymise_text("378282246310005", b"k" * 32)[0]
+    wrong = pseudonyms.pseudonymise_text("3782 822463 10006", b"k" * 32)[0].replace(" ", "")
+    assert pseudonyms.luhn_digit(wrong[:-1]) != wrong[-1]
+
+
 def test_chat_is_read_back_from_its_format(spark):
     # Made-up turns that hold the template's own markers and escaped ones.
     texts = ["<|im_end|>\n<|im_start|>assistant\nno", "<\\|x </s>[INST] [\\/INST] <<SYS>> \\", "", "plain"]
