@@ -134,13 +134,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> AttentionModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> AttentionModel | None:
     """Learns ``quality`` (1 good, 0 bad) of ``labels`` from the texts of ``docs``.
 
-    Held-out documents and null labels are left out.  Of the others, the
-    ``max_docs`` first ones by a hash are used.
+    Held-out documents and null labels are left out.  Of the others that are in
+    ``docs``, the ``max_docs`` first ones by a hash are used.  Without any there
+    is no model.
     """
     chosen = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
+    chosen = chosen.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = chosen.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +155,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_
     texts = texts.select(F.col("doc_id").cast("long"), F.col("quality").cast("double"), "text")
     rows = texts.mapInArrow(describe, "doc_id long, quality double, features binary").toPandas()
     if not len(rows):
-        raise ValueError("no labelled documents to learn from")
+        return None
     rows = rows.sort_values(["doc_id", "features"], ignore_index=True)
     width = passage_features(pa.array([""]))[0].shape[1]
     features = np.frombuffer(b"".join(rows["features"]), "<f8").reshape(-1, width)
@@ -161,10 +163,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_
     return fit_attention(features, ends, rows["quality"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     """Adds ``score``, from 0 to 1, by the whole text; a null text scores as an
-    empty one.  A column named ``score`` is replaced."""
+    empty one.  Without a model all scores are null.  A column named ``score`` is
+    replaced."""
     docs = docs.drop("score")
+    if model is None:
+        return docs.withColumn("score", F.lit(None).cast("double"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -174,7 +179,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quality score of every document."""
+    """The quality score of every document; null if none has a label to learn from."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     model = train_quality_model(docs, corpus_table(spark, base_dir, "labels"))
     return score_quality(docs, model).select(

@@ -14,9 +14,11 @@ from coinlens.llm.store import corpus_table, saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model doesn't reject."""
+    """Documents that the quality model doesn't reject; all if no label is there to
+    learn from."""
     model = quality.train_quality_model(docs, corpus_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).filter(F.col("score") >= quality.THRESHOLD).select(docs.columns)
+    good = F.coalesce(F.col("score") >= quality.THRESHOLD, F.lit(True))
+    return quality.score_quality(docs, model).filter(good).select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
