@@ -24,8 +24,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (columns ``a, b``, long);
-    a component is named by its smallest node.
+    """``node, component`` for every node of ``edges`` (columns ``a, b`` of one
+    type with an order); a component is named by its smallest node.
 
     Large and small stars alternate until nothing changes, which takes few
     rounds even for long chains; each round is a table in the shared folder.

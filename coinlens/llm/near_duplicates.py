@@ -8,6 +8,8 @@
    texts that may be alike.
 3. Families are compared on their full sets, and the links found there are
    joined into components.
+
+A document is known by its ``doc_id`` and a hash of its text, so ids may repeat.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.llm.components import components
@@ -43,6 +45,11 @@ _SHIFTS = _RANDOM.integers(0, 1 << 32, _PERMUTATIONS, dtype=np.uint32)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart different texts that share a ``doc_id``."""
+    return F.xxhash64(text)
+
+
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of SHINGLE words, with repeats, and where each text's
     end.  A shorter text has one hash of all its words, one without words none."""
@@ -90,8 +97,8 @@ def _bands(sketches: np.ndarray) -> np.ndarray:
 
 
 def sketch_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, bits, bands``: two hashes of the whole
-    set, 64 one-bit values and the band keys; all are 0 or empty without shingles."""
+    """``doc_id, text_key, n_shingles, set_a, set_b, bits, bands``: two hashes of the
+    whole set, 64 one-bit values and the band keys; all are 0 or empty without shingles."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=2 << 20):
@@ -110,34 +117,43 @@ def sketch_table(docs: DataFrame) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
             columns = [
                 batch["doc_id"],
+                batch["text_key"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(marks[:, 0]),
                 pa.array(marks[:, 1]),
                 pa.array(bits),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[rows].ravel())),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bits", "bands"])
+            yield pa.record_batch(columns, names)
+
+    schema = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bits long, bands array<long>"
+    names = [field.split()[0] for field in schema.split(", ")]
+    keyed = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"), "text")
+    return keyed.mapInArrow(sketch, schema)
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, bits long, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
+
+def _node(doc_id: str, key: str) -> Column:
+    """What stands for a document in links and components."""
+    return F.struct(F.col(doc_id).alias("doc_id"), F.col(key).alias("text_key"))
 
 
 def candidate_links(classes: DataFrame) -> DataFrame:
     """``a, b``: every class with the first and the last class of its bands."""
-    members = classes.select(F.explode("bands").alias("band"), F.struct("doc_id", "bits").alias("own"))
+    members = classes.select(F.explode("bands").alias("band"), F.struct("node", "bits").alias("own"))
     ends = members.groupBy("band").agg(F.min("own").alias("first"), F.max("own").alias("last"))
-    ends = ends.filter("first.doc_id < last.doc_id")
+    ends = ends.filter("first.node < last.node")
     linked = members.join(ends, "band").select("own", F.explode(F.array("first", "last")).alias("end"))
     unlike = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("end.bits")))
-    near = linked.filter((F.col("own.doc_id") != F.col("end.doc_id")) & (unlike <= 64 - MIN_BITS))
-    a, b = F.col("own.doc_id"), F.col("end.doc_id")
+    near = linked.filter((F.col("own.node") != F.col("end.node")) & (unlike <= 64 - MIN_BITS))
+    a, b = F.col("own.node"), F.col("end.node")
     return near.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def _linked_in_cell(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between the texts of each family in ``rows``: each text that has
     any, with the first text of its component here."""
-    rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+    key = ["doc_id", "text_key"]
+    rows = rows.drop_duplicates(key).sort_values(key, ignore_index=True)
     sets = distinct_sets(pa.array(rows["text"], pa.string()))
     sizes = np.array([len(s) for s in sets])
     family = mixed(rows["family"].to_numpy(np.int64).view(np.uint64))
@@ -166,8 +182,9 @@ def _linked_in_cell(rows: pd.DataFrame) -> pd.DataFrame:
             joined = np.unique(root[alike])
             root[:i][np.isin(root[:i], joined)] = joined[0]
             root[i] = joined[0]
-    ids = rows["doc_id"].to_numpy()
-    return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(sets))]
+    ids, keys = (rows[name].to_numpy() for name in key)
+    links = pd.DataFrame({"a_id": ids, "a_key": keys, "b_id": ids[root], "b_key": keys[root]})
+    return links[root != np.arange(len(sets))]
 
 
 def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
@@ -176,14 +193,15 @@ def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     Small families share a task.  The texts of a large one are dealt to blocks,
     and each pair of blocks is compared by itself.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = texts.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"), "text")
+    families = families.select("node.*", F.xxhash64("component").alias("family"))
+    texts = texts.join(families, ["doc_id", "text_key"])
     texts = saved(texts.withColumn("chars", F.length("text")), "family-texts")
     sizes = texts.groupBy("family").agg(F.sum("chars").alias("family_chars"))
     total = texts.agg(F.coalesce(F.sum("chars"), F.lit(0))).first()[0]
     shared_cells = 8 + total // (CELL_CHARS // 4)
     blocks = F.ceil(2 * F.col("family_chars") / CELL_CHARS)
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("doc_id", "text_key"), F.col("blocks"))
     pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.xxhash64("family", F.least(own, other), F.greatest(own, other)),
@@ -191,39 +209,48 @@ def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     small = F.array(F.pmod(F.xxhash64("family"), F.lit(shared_cells)))
     cells = F.when(F.col("blocks") <= 2, small).otherwise(pairs)
     dealt = texts.join(sizes.withColumn("blocks", blocks), "family").select(
-        "doc_id", "text", "family", F.explode(cells).alias("cell")
+        "doc_id", "text_key", "text", "family", F.explode(cells).alias("cell")
     )
-    return dealt.groupBy("cell").applyInPandas(_linked_in_cell, "a long, b long")
+    links = dealt.groupBy("cell").applyInPandas(_linked_in_cell, "a_id long, a_key long, b_id long, b_key long")
+    return links.select(_node("a_id", "a_key").alias("a"), _node("b_id", "b_key").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``; see
+    keyed_near_duplicates."""
+    return keyed_near_duplicates(docs).drop("text_key")
+
+
+def keyed_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of ``docs``.
 
     Documents are linked if their sets of SHINGLE-word shingles, of all their
     text, are alike by MIN_PERCENT at least; ``component_id`` is the smallest
     ``doc_id`` reachable over links, and only that document is kept.  A text
     without words, or null, is linked with nothing.  Rows with the same
-    ``doc_id`` get the same answer if their texts are equal.  A row with a null
-    ``doc_id`` takes no part: it has no component and is kept.
+    ``doc_id`` are documents of their own if their texts differ: of those in a
+    component, the one with the smallest ``text_key`` may be kept.  If their texts
+    are equal, they get the same answer.  A row with a null ``doc_id`` takes no
+    part: it has no component and is kept.
     """
     sketches = saved(sketch_table(docs), "sketches")
+    sketches = sketches.withColumn("node", _node("doc_id", "text_key"))
     known = sketches.filter("n_shingles > 0 and doc_id is not null")
-    same_set = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
+    same_set = known.groupBy("set_a", "set_b").agg(F.min("node").alias("class_node"))
     same_set = saved(same_set, "classes")
-    classes = known.join(same_set.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    classes = known.join(same_set.select("class_node.*"), ["doc_id", "text_key"], "left_semi")
     families = components(candidate_links(classes))
     found = components(confirmed_links(families, docs))
-    found = same_set.join(found, F.col("class_id") == F.col("node"), "left").select(
-        "set_a", "set_b", F.coalesce("component", "class_id").alias("component")
+    found = same_set.join(found, F.col("class_node") == F.col("node"), "left").select(
+        "set_a", "set_b", F.coalesce("component", "class_node").alias("component")
     )
-    rows = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
-    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    component = F.when(linked, F.col("component")).otherwise(F.col("doc_id"))
+    rows = sketches.select("node", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
+    linked = (F.col("n_shingles") > 0) & F.col("node.doc_id").isNotNull()
     return rows.select(
-        "doc_id",
+        "node.*",
         "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+        F.when(linked, F.col("component.doc_id")).otherwise(F.col("node.doc_id")).alias("component_id"),
+        F.when(linked, F.col("node") == F.col("component")).otherwise(True).alias("kept"),
     )
 
 

@@ -122,7 +122,9 @@ def _extra_large(rows: DataFrame) -> DataFrame:
     return sources.select(F.col("source").alias("_source"), "_large_size", chosen.alias("_chosen"))
 
 
-def mix(docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix(
+    docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_REPEATS, key: tuple[str, ...] = ("doc_id", "size")
+) -> DataFrame:
     """Adds ``size``, ``source_size``, ``target``, ``positions`` and ``taken``.
 
     ``docs`` has ``doc_id, source, size``; ``schedules`` has a row per source:
@@ -135,8 +137,8 @@ def mix(docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_REPEATS) -
     more.  These are chosen by a hash, so reruns agree, and so that their words
     come to the rest of the target; documents of more than a hundredth of their
     source are chosen first, since small ones then fill what is left.
-    A null source is a source; a null text has size 0 and takes no words.  Rows
-    equal in ``doc_id`` and ``size`` are taken alike.
+    A null source is a source; a null text has size 0 and takes no words.  The
+    hash is that of the columns ``key``, which should tell documents apart.
 
     Small documents of a source are put in order in blocks, so that no task
     holds a whole source.
@@ -147,7 +149,7 @@ def mix(docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_REPEATS) -
     targets = targets.withColumn("_passes", passes)
     targets = targets.withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
     same_source = F.col("source").eqNullSafe(F.col("_source"))
-    rows = docs.join(targets, same_source).drop("_source").withColumn("_hash", F.xxhash64("doc_id", "size"))
+    rows = docs.join(targets, same_source).drop("_source").withColumn("_hash", F.xxhash64(*key))
     rows = rows.withColumn("_large", F.col("size") * 100 > F.col("source_size"))
     rows = rows.join(saved(_extra_large(rows), "mix-large"), same_source, "left").drop("_source")
 

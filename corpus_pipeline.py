@@ -32,17 +32,22 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates.keyed_near_duplicates(docs).filter("not kept")
+    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = (F.col("doc_id") == F.col("_id")) & (near_duplicates.text_key(F.col("text")) == F.col("_key"))
+    return docs.join(copies, same, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, sorted by their place in training.
-    Rows that share a ``doc_id`` are taken alike."""
-    sizes = saved(docs.select("doc_id", "source", source_mix.n_words(F.col("text")).alias("size")), "document-sizes")
-    mixed = source_mix.mix(sizes, source_mix.rotating_schedules(sizes))
-    places = mixed.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    taken = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")))
+    Rows equal in ``doc_id``, source and text are taken alike."""
+    key = F.xxhash64("doc_id", "source", "text")
+    sizes = docs.select("doc_id", "source", source_mix.n_words(F.col("text")).alias("size"), key.alias("_key"))
+    sizes = saved(sizes, "document-sizes")
+    mixed = source_mix.mix(sizes, source_mix.rotating_schedules(sizes), key=("doc_id", "_key"))
+    places = mixed.dropDuplicates(["doc_id", "_key"])
+    places = places.select(F.col("doc_id").alias("_id"), "_key", F.explode("positions").alias("_position"))
+    taken = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")))
     return taken.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").select(docs.columns)
 
 

@@ -1,5 +1,7 @@
 """The corpus pipeline and its model on empty and sparsely labelled tables (made up)."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -36,6 +38,26 @@ def test_documents_without_labels_have_no_score_and_are_kept(spark, stored):
     assert corpus_pipeline.keep_good(spark, docs, folder).count() == 2
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    text = lambda name: " ".join(f"{name}{n}" for n in range(60))
+    near = lambda name: text(name) + " more"
+    texts = [(1, text("a")), (2, near("a")), (2, text("b")), (2, text("c")), (3, near("c")), (4, text("d")), (4, near("d"))]
+    texts += [(None, text("e")), (None, text("f"))]
+    docs = spark.createDataFrame([(i, "s", t, len(t)) for i, t in texts], DOCUMENT)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sum(i == 4 for i, _ in kept) == 1
+    assert {x for x in kept if x[0] != 4} == {texts[n] for n in (0, 2, 3, 7, 8)} and len(kept) == 6
+
+
+def test_rows_without_an_id_have_places_of_their_own(spark):
+    docs = [(None if n % 2 else 7, "abc"[n % 3], f"{n} " * 20, 60) for n in range(600)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(docs, DOCUMENT), "").collect()
+    words = Counter(r["source"] for r in mixed)
+    # the sources' weights are 5, 2 and 1, and a source is repeated three times at most
+    assert all(abs(words[source] - 600 * weight / 8) <= 3 for source, weight in zip("abc", (5, 2, 1)))
+    assert len({r["text"] for r in mixed if r["source"] == "a"}) == 200
+
+
 def test_labels_of_other_documents_take_no_places(spark, documents):
     docs = documents([GOOD * 3 if n % 2 else BAD * 9 for n in range(60)])
     labels = spark.createDataFrame([(n, n % 2) for n in range(5000)], "doc_id long, quality int")
