@@ -30,7 +30,7 @@ def components(edges: DataFrame) -> DataFrame:
     Large and small stars alternate until nothing changes, which takes few
     rounds even for long chains; each round is a table in the shared folder.
     """
-    edges = edges.filter("a <> b").distinct()
+    edges = saved(edges.filter("a <> b").distinct(), "edges")
     state = None
     while True:
         edges = saved(_small_star(_large_star(edges)), "component-edges")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.llm.components import components
+from coinlens.llm.membership import likely_among
 from coinlens.llm.store import corpus_table, saved
 from coinlens.llm.words import hash_strings, mixed, split_words, text_slices
 
@@ -137,16 +138,28 @@ def _node(doc_id: str, key: str) -> Column:
     return F.struct(F.col(doc_id).alias("doc_id"), F.col(key).alias("text_key"))
 
 
+def _number() -> Column:
+    """Stands for a document among candidates; should two share one, they are compared."""
+    return F.xxhash64("doc_id", "text_key")
+
+
 def candidate_links(classes: DataFrame) -> DataFrame:
-    """``a, b``: every class with the first and the last class of its bands."""
-    members = classes.select(F.explode("bands").alias("band"), F.struct("node", "bits").alias("own"))
-    ends = members.groupBy("band").agg(F.min("own").alias("first"), F.max("own").alias("last"))
-    ends = ends.filter("first.node < last.node")
-    linked = members.join(ends, "band").select("own", F.explode(F.array("first", "last")).alias("end"))
-    unlike = F.bit_count(F.col("own.bits").bitwiseXOR(F.col("end.bits")))
-    near = linked.filter((F.col("own.node") != F.col("end.node")) & (unlike <= 64 - MIN_BITS))
-    a, b = F.col("own.node"), F.col("end.node")
-    return near.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    """``a, b``: every class (``number, bits, bands``) with the first and the last class
+    of its bands, by number."""
+    members = classes.select(F.explode("bands").alias("band"), "number", "bits")
+    ends = members.groupBy("band").agg(
+        F.min("number").alias("first"),
+        F.min_by("bits", "number").alias("first_bits"),
+        F.max("number").alias("last"),
+        F.max_by("bits", "number").alias("last_bits"),
+    )
+    # shuffled at any size: most bands have one holder and end here
+    shared = ends.filter("first < last").hint("merge")
+    either = [F.struct(F.col(x).alias("end"), F.col(f"{x}_bits").alias("end_bits")) for x in ("first", "last")]
+    found = members.join(shared, "band").select("number", "bits", F.inline(F.array(*either)))
+    unlike = F.bit_count(F.col("bits").bitwiseXOR(F.col("end_bits")))
+    near = found.filter((F.col("number") != F.col("end")) & (unlike <= 64 - MIN_BITS))
+    return near.select(F.least("number", "end").alias("a"), F.greatest("number", "end").alias("b")).distinct()
 
 
 def _linked_in_cell(rows: pd.DataFrame) -> pd.DataFrame:
@@ -194,8 +207,9 @@ def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     and each pair of blocks is compared by itself.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"), "text")
-    families = families.select("node.*", F.xxhash64("component").alias("family"))
-    texts = texts.join(families, ["doc_id", "text_key"])
+    members = families.select(F.col("node").alias("number"), F.col("component").alias("family"))
+    texts = likely_among(texts.withColumn("number", _number()), F.col("number"), members, "number")
+    texts = texts.join(members.hint("merge"), "number").drop("number")
     texts = saved(texts.withColumn("chars", F.length("text")), "family-texts")
     sizes = texts.groupBy("family").agg(F.sum("chars").alias("family_chars"))
     total = texts.agg(F.coalesce(F.sum("chars"), F.lit(0))).first()[0]
@@ -239,7 +253,7 @@ def keyed_near_duplicates(docs: DataFrame) -> DataFrame:
     same_set = known.groupBy("set_a", "set_b").agg(F.min("node").alias("class_node"))
     same_set = saved(same_set, "classes")
     classes = known.join(same_set.select("class_node.*"), ["doc_id", "text_key"], "left_semi")
-    families = components(candidate_links(classes))
+    families = components(candidate_links(classes.withColumn("number", _number())))
     found = components(confirmed_links(families, docs))
     found = same_set.join(found, F.col("class_node") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "class_node").alias("component")
