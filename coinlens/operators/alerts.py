@@ -99,67 +99,65 @@ def apply_alert_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None = None) -> DataFrame:
-    """Replay the ledger and raise the budget alerts each expense would trigger.
+KEYS = ["user_id", "category", "_mkey"]
+#: What was spent from a budget before, and which alerts were raised on which days of its month.
+OPENING = "user_id long, category string, month string, spent decimal(18,2), sent array<struct<day: date, alert_type: string>>"
 
-    Each expense counts toward the month of its ``date``; it triggers a check
-    against the budget of the month it was entered (``created_at``).  Within
-    (user, category, entry day) the first row at >= 100% raises
-    ``budget_exceeded``, the first other row at >= 90% ``budget_critical`` and
-    the first remaining row at >= 80% ``budget_warning``.  ``triggers`` limits
-    which expenses raise alerts (all by default); all of them count as spend.
-    """
-    keys = ["user_id", "category", "_mkey"]
-    # A row without an entry time has no place in the entry order: it neither
-    # counts toward spend nor raises an alert.
-    expenses = ledger.filter(
-        (F.col("amount") < 0) & F.col("category").isNotNull() & F.col("created_at").isNotNull()
-    )
+
+def budget_records(ledger: DataFrame, budgets: DataFrame, triggers: Column | None = None) -> DataFrame:
+    """Each expense as two records against budgets: its spend (``_kind`` 0), under the
+    month of its ``date``, and its check (``_kind`` 1), under the month it was entered."""
+    expenses = ledger.filter((F.col("amount") < 0) & F.col("category").isNotNull())
     limits = budgets.filter(F.col("limit_amount") != 0).select(
         "user_id", "category", F.col("month").alias("_mkey"), "limit_amount"
     )
     is_trigger = F.lit(True) if triggers is None else F.coalesce(triggers, F.lit(False))
-    # One scan yields both records of an expense: its spend, under the month
-    # of its date, and its check, under the month it was entered.
     records = F.array(
         F.struct(month_of(F.col("date")).alias("_mkey"), (-F.col("amount")).alias("_amt"), F.lit(0).alias("_kind")),
         F.struct(month_of(F.col("created_at")).alias("_mkey"), F.lit(0).cast(MONEY).alias("_amt"),
                  F.lit(1).alias("_kind")),
     )
-    events = (
+    return (
         expenses.select("id", "user_id", "category", "created_at", is_trigger.alias("_trig"),
                         F.explode(records).alias("_r"))
         .select("id", "user_id", "category", "created_at", "_trig", "_r.*")
         .filter((F.col("_kind") == 0) | F.col("_trig"))
-        .join(limits, keys)
+        .join(limits, KEYS)
         .withColumn("_cday", F.to_date("created_at"))
     )
-    daily = events.groupBy(*keys, "_cday").agg(F.sum("_amt").alias("_day_amt"))
-    before = Window.partitionBy(*keys).orderBy("_cday").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = daily.select(*keys, "_cday", F.coalesce(F.sum("_day_amt").over(before), F.lit(0)).alias("_offset"))
-    running = Window.partitionBy(*keys, "_cday").orderBy("created_at", "id", "_kind").rowsBetween(
+
+
+def replay_alerts(records: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """The alerts that ``records`` (see budget_records) raise in entry order, given what
+    was spent and sent before them (``opening``, columns of OPENING)."""
+    # Days sort with null first: what has no entry time counts before all else.
+    daily = records.groupBy(*KEYS, "_cday").agg(F.sum("_amt").alias("_day_amt"))
+    before = Window.partitionBy(*KEYS).orderBy(F.asc_nulls_first("_cday")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = daily.select(*KEYS, "_cday", F.coalesce(F.sum("_day_amt").over(before), F.lit(0)).alias("_offset"))
+    sent = F.lit(False)
+    if opening is not None:
+        known = opening.select("user_id", "category", F.col("month").alias("_mkey"), F.col("spent").alias("_open"), "sent")
+        offsets = offsets.join(known, KEYS, "left").withColumn("_offset", F.col("_offset") + F.coalesce("_open", F.lit(0)))
+    running = Window.partitionBy(*KEYS, "_cday").orderBy("created_at", "id", "_kind").rowsBetween(
         Window.unboundedPreceding, 0
     )
     replay = (
-        events.join(offsets, [*keys, "_cday"])
+        records.join(offsets, [*KEYS, "_cday"])
         .withColumn("spent", money(F.col("_offset") + F.sum("_amt").over(running)))
         .filter(F.col("_kind") == 1)
         .withColumn("_pct", wide_percent(F.col("spent"), F.col("limit_amount")))
         .withColumn("_order", F.struct("created_at", "id"))
     )
-    day = Window.partitionBy(*keys, "_cday")
-    order = F.col("_order")
-    ex = F.min(F.when(F.col("_pct") >= 100, order)).over(day)
-    replay = replay.withColumn("_ex", ex)
-    not_ex = ~order.eqNullSafe(F.col("_ex"))
-    replay = replay.withColumn("_cr", F.min(F.when((F.col("_pct") >= 90) & not_ex, order)).over(day))
-    not_cr = ~order.eqNullSafe(F.col("_cr"))
-    replay = replay.withColumn("_wa", F.min(F.when((F.col("_pct") >= 80) & not_ex & not_cr, order)).over(day))
-    alert_type = (
-        F.when(order == F.col("_ex"), F.lit(EXCEEDED))
-        .when(order == F.col("_cr"), F.lit(CRITICAL))
-        .when(order == F.col("_wa"), F.lit(WARNING))
-    )
+    day = Window.partitionBy(*KEYS, "_cday")
+    order, free = F.col("_order"), F.lit(True)
+    alert_type = F.lit(None).cast("string")
+    for level, least in ((EXCEEDED, 100), (CRITICAL, 90), (WARNING, 80)):
+        reached = (F.col("_pct") >= least) & free
+        if opening is not None:
+            sent = F.coalesce(F.array_contains("sent", F.struct(F.col("_cday").alias("day"), F.lit(level).alias("alert_type"))), F.lit(False))
+        replay = replay.withColumn(f"_{level}", F.min(F.when(reached & ~sent, order)).over(day))
+        free = free & ~order.eqNullSafe(F.col(f"_{level}"))
+        alert_type = F.coalesce(alert_type, F.when(order == F.col(f"_{level}"), F.lit(level)))
     return (
         replay.withColumn("alert_type", alert_type)
         .filter(F.col("alert_type").isNotNull())
@@ -170,6 +168,20 @@ def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None
     )
 
 
+def budget_alerts(ledger: DataFrame, budgets: DataFrame, triggers: Column | None = None) -> DataFrame:
+    """Replay the ledger and raise the budget alerts each expense would trigger.
+
+    Each expense counts toward the month of its ``date``; it triggers a check
+    against the budget of the month it was entered (``created_at``).  Within
+    (user, category, entry day) the first row at >= 100% raises
+    ``budget_exceeded``, the first other row at >= 90% ``budget_critical`` and
+    the first remaining row at >= 80% ``budget_warning``.  Expenses without an
+    entry time raise none and count as entered before all others.  ``triggers``
+    limits which expenses raise alerts (all by default); all of them count as spend.
+    """
+    return replay_alerts(budget_records(ledger, budgets, triggers))
+
+
 def alert_rows(raised: DataFrame, alerts: DataFrame) -> DataFrame:
     """Turn raised budget alerts into unread rows of the alerts table.
 
@@ -283,7 +295,7 @@ t AS (
 s AS (
   SELECT t.*, CAST((SELECT sum(-x.amount) FROM e x
      WHERE x.user_id = t.user_id AND x.category = t.category AND strftime(x.date, '%Y-%m') = t.m
-       AND (x.created_at < t.created_at OR (x.created_at = t.created_at AND x.id <= t.id)))
+       AND (x.created_at IS NULL OR x.created_at < t.created_at OR (x.created_at = t.created_at AND x.id <= t.id)))
      AS DECIMAL(18,2)) AS spent
   FROM t),
 p AS (

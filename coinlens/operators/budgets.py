@@ -15,7 +15,7 @@ from coinlens import DEFAULT_AS_OF, DEFAULT_MONTH
 from coinlens.functions.dates import in_month, month_of, shift_month
 from coinlens.functions.money import MONEY, PERCENT, money, percent, wide_percent
 from coinlens.functions.duckdb_sql import sql_pct
-from coinlens.functions.parse import is_number, to_number
+from coinlens.functions.parse import is_number, is_positive, to_money
 from coinlens.functions.text import trim_space
 from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables
@@ -157,19 +157,18 @@ def budget_request_checks(requests: DataFrame, as_of: str = DEFAULT_AS_OF) -> Da
     """Requests with their normalised key, parsed limit and first failed rule."""
     category = trim_space(F.col("category"))
     limit_text = F.col("limit_amount")
-    value = to_number(limit_text)
     reason = (
         F.when(F.coalesce(category, F.lit("")) == "", F.lit("category_empty"))
         .when(~is_number(limit_text), F.lit("limit_not_numeric"))
-        .when(value <= 0, F.lit("limit_not_positive"))
-        .when(F.round(value, 2).try_cast(MONEY).isNull(), F.lit("limit_too_large"))
+        .when(~is_positive(limit_text), F.lit("limit_not_positive"))
+        .when(to_money(limit_text).isNull(), F.lit("limit_too_large"))
     )
     return requests.select(
         "request_id",
         "user_id",
         category.alias("category"),
         F.coalesce(F.col("month"), F.lit(as_of[:7])).alias("month"),
-        F.round(value, 2).try_cast(MONEY).alias("limit_value"),
+        to_money(limit_text).alias("limit_value"),
         "submitted_at",
         reason.alias("reason"),
     )
@@ -335,7 +334,7 @@ WITH r AS (
          {_TRIM.format(x='limit_amount')} AS l, submitted_at
   FROM budget_requests),
 v AS (
-  SELECT *, CAST(round(CAST(l AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS lim FROM r
+  SELECT *, CAST(l AS DECIMAL(18,2)) AS lim FROM r
   WHERE c IS NOT NULL AND c <> ''
     AND regexp_full_match(l, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
     AND CAST(l AS DOUBLE) > 0),

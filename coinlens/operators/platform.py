@@ -166,15 +166,20 @@ def _growth(rows: DataFrame, month: str) -> DataFrame:
         "category",
         money(F.col("_cur")).alias("current"),
         money(prev).alias("previous"),
-        F.coalesce(F.round(raw, 2), F.lit(100)).cast(RATE).alias("growth"),
+        F.coalesce(F.round(raw, 2), F.lit(100)).alias("growth"),
         F.when(F.coalesce(raw, F.lit(100)) > 0, "increasing").otherwise("decreasing").alias("status"),
     )
 
 
+def _growth_rows(rows: DataFrame, month: str) -> DataFrame:
+    return _growth(rows, month).withColumn("growth", F.col("growth").try_cast(RATE))
+
+
 def category_growth(ledger: DataFrame, month: str = DEFAULT_MONTH, side: str = "income") -> DataFrame:
     """Per category with rows in ``month``: this and last calendar month's totals
-    and the growth between them (100 when there was nothing before)."""
-    return _one_side(_growth, ledger, side, month)
+    and the growth between them (100 when there was nothing before, null when it is too
+    large for its column)."""
+    return _one_side(_growth_rows, ledger, side, month)
 
 
 def _top_growing(rows: DataFrame, month: str, k: int) -> DataFrame:
@@ -183,7 +188,7 @@ def _top_growing(rows: DataFrame, month: str, k: int) -> DataFrame:
         _growth(rows, month)
         .withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)
-        .select("side", "rank", "category", "growth")
+        .select("side", "rank", "category", F.col("growth").try_cast(RATE).alias("growth"))
     )
 
 
@@ -306,7 +311,7 @@ def category_highlights_both(ledger: DataFrame) -> DataFrame:
 
 
 def category_growth_both(ledger: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    return _growth(sided(ledger), month)
+    return _growth_rows(sided(ledger), month)
 
 
 def top_growing_categories_both(ledger: DataFrame, month: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:

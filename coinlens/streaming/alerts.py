@@ -1,10 +1,9 @@
-"""Streaming budget alerts (``applyInPandasWithState``) and unread-alert counts.
+"""Streaming budget alerts and unread-alert counts.
 
-Budget alerts keep, per (user, category, budget month), the amount spent in
-integer cents, the current entry day and which levels were sent that day.
-Each expense contributes to the month of its ``date`` and is checked against
-the budget of the month it was entered, exactly as the batch replay does.
-State of a month is dropped once the watermark passes the month's end.
+Budget alerts keep, per user, category and open month, what was spent and which
+alerts were sent.  Each micro-batch is replayed on top of that by the same job that
+replays the whole ledger (``operators/alerts.py``), so no task holds all expenses of a
+budget.  Expenses may come late: they count toward what is spent from then on.
 
 Unread counts are built-in aggregates per user and alert, so they don't depend on
 the order in which alerts and requests arrive.
@@ -12,130 +11,89 @@ the order in which alerts and requests arrive.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
-from collections.abc import Iterator
-from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from coinlens.functions.dates import month_of
-from coinlens.operators.alerts import APPLY_ALERT_ACTIONS_SQL, BUDGET_ALERTS_SQL, CRITICAL, EXCEEDED, WARNING
+from coinlens.functions.money import money
+from coinlens.operators.alerts import (
+    APPLY_ALERT_ACTIONS_SQL, BUDGET_ALERTS_SQL, KEYS, OPENING, budget_records, replay_alerts,
+)
 from coinlens.session import scratch_path
-from coinlens.sources.tables import table_path
+from coinlens.sources.tables import read_table, table_path
 from coinlens.streaming.common import latest_by_batch, read_stream
+from coinlens.streaming.snapshots import Snapshots
 
 ALERT_OUTPUT = (
     "transaction_id long, user_id long, category string, alert_type string, percentage double, "
     "spent decimal(18,2), created_at timestamp"
 )
-ALERT_STATE = "spent_cents long, day string, exceeded boolean, critical boolean, warning boolean"
-ALERT_COLUMNS = ["transaction_id", "user_id", "category", "alert_type", "percentage", "spent", "created_at"]
-
-
-def _month_end_ms(month: str) -> int:
-    year, mon = int(month[:4]), int(month[5:7])
-    nxt = dt.datetime(year + (mon == 12), mon % 12 + 1, 1, tzinfo=dt.timezone.utc)
-    return int(nxt.timestamp() * 1000)
-
-
-def _budget_alert_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user_id, category, month = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["created_at", "id", "_kind"], kind="stable")
-    batch.columns = [c.lstrip("_") for c in batch.columns]
-    spent, day, sent_ex, sent_cr, sent_wa = state.get if state.exists else (0, "", False, False, False)
-    cents = batch["cents"].to_numpy(dtype=np.int64)
-    running = spent + np.cumsum(cents)
-    limit = int(batch["limit_cents"].iloc[0])
-    hundredths = (20000 * running + limit) // (2 * limit)
-    checks = np.nonzero(batch["kind"].to_numpy() == 1)[0]
-    days = batch["created_at"].dt.strftime("%Y-%m-%d").to_numpy()
-    ids = batch["id"].to_numpy()
-    created = batch["created_at"].to_numpy()
-    out = []
-    for i in checks:
-        if days[i] != day:
-            day, sent_ex, sent_cr, sent_wa = days[i], False, False, False
-        pct = int(hundredths[i])
-        if pct < 8000:
-            continue
-        level = None
-        if pct >= 10000 and not sent_ex:
-            level, sent_ex = EXCEEDED, True
-        elif pct >= 9000 and not sent_cr:
-            level, sent_cr = CRITICAL, True
-        elif not sent_wa:
-            level, sent_wa = WARNING, True
-        if level:
-            out.append((int(ids[i]), user_id, category, level, pct / 100.0,
-                        Decimal(int(running[i])).scaleb(-2), pd.Timestamp(created[i])))
-    spent = int(running[-1]) if len(running) else spent
-    state.update((spent, day, sent_ex, sent_cr, sent_wa))
-    state.setTimeoutTimestamp(max(_month_end_ms(month), state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=ALERT_COLUMNS)
-
-
-def budget_alert_stream(ledger: DataFrame, budgets: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Alerts raised as expenses arrive (a streaming DataFrame)."""
-    keys = ["user_id", "category", "_mkey"]
-    # A row without an entry time has no place in the entry order: it neither
-    # counts toward spend nor raises an alert.
-    expenses = ledger.filter(
-        (F.col("amount") < 0) & F.col("category").isNotNull() & F.col("created_at").isNotNull()
-    ).select(
-        "id", "user_id", "category", "amount", "date", "created_at"
-    )
-    limits = budgets.filter(F.col("limit_amount") != 0).select(
-        "user_id", "category", F.col("month").alias("_mkey"),
-        (F.col("limit_amount") * 100).cast("long").alias("_limit_cents"),
-    )
-    spend = expenses.select(
-        "user_id", "category", month_of(F.col("date")).alias("_mkey"), "created_at", "id",
-        (-F.col("amount") * 100).cast("long").alias("_cents"), F.lit(0).alias("_kind"),
-    )
-    checks = expenses.select(
-        "user_id", "category", month_of(F.col("created_at")).alias("_mkey"), "created_at", "id",
-        F.lit(0).cast("long").alias("_cents"), F.lit(1).alias("_kind"),
-    )
-    events = spend.unionByName(checks).join(limits, keys)
-    return (
-        events.withWatermark("created_at", delay)
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            _budget_alert_state, ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+LATE_OUTPUT = "id long, user_id long, category string, amount decimal(18,2), date date, created_at timestamp"
+#: How long after its end a month stays open for late expenses.
+GRACE_DAYS = 7
+
+
+def closing_state(opening: DataFrame, records: DataFrame, raised: DataFrame) -> DataFrame:
+    """What was spent and sent per budget after a batch: ``opening`` with the spend of
+    ``records`` and the alerts ``raised`` by them."""
+    spend = records.groupBy(*KEYS).agg(F.sum("_amt").alias("spent")).withColumnRenamed("_mkey", "month")
+    alert = F.struct(F.to_date("created_at").alias("day"), "alert_type")
+    sent = raised.groupBy("user_id", "category", F.date_format("created_at", "yyyy-MM").alias("month"))
+    sent = sent.agg(F.collect_list(alert).alias("sent"))  # three a day at most
+    none = F.array().cast("array<struct<day: date, alert_type: string>>")
+    parts = opening.unionByName(spend.withColumn("sent", none)).unionByName(sent.withColumn("spent", F.lit(0)))
+    merged = parts.groupBy("user_id", "category", "month")
+    return merged.agg(money(F.sum("spent")).alias("spent"), F.flatten(F.collect_list("sent")).alias("sent"))
 
 
 def stream_budget_alerts(
     spark: SparkSession, ledger_source: str, budgets: DataFrame, work_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the alert stream over everything available; return the sink."""
-    ledger = read_stream(spark, ledger_source, "ledger", files_per_trigger)
+    """Run the alert stream over everything available; return all alerts raised so far.
+
+    A month is open until GRACE_DAYS after its end, by the newest entry time of earlier
+    batches.  An expense entered in an open month is judged when it arrives, with all
+    that arrived before it; in one batch, expenses go by entry time, those without one
+    first (they only count as spend).  An expense entered in a month that has closed
+    can't be judged any more: it is stored in the table ``late`` under ``work_dir``.
+    """
+    states = Snapshots(spark, os.path.join(work_dir, "state"), OPENING)
+    clocks = Snapshots(spark, os.path.join(work_dir, "clock"), "newest timestamp")
+    alerts = Snapshots(spark, os.path.join(work_dir, "alerts"), ALERT_OUTPUT)
+    late = Snapshots(spark, os.path.join(work_dir, "late"), LATE_OUTPUT)
+
+    def first_open_month(clock: DataFrame) -> str:
+        day = F.date_format(F.date_sub(F.to_date(F.max("newest")), GRACE_DAYS), "yyyy-MM")
+        return clock.agg(F.coalesce(day, F.lit(""))).first()[0]
+
+    def write_batch(expenses: DataFrame, batch_id: int) -> None:
+        clock, opening = clocks.before(batch_id), states.before(batch_id)
+        entered, since = F.date_format("created_at", "yyyy-MM"), first_open_month(clock)
+        records = budget_records(expenses, budgets).filter(F.col("_mkey") >= since)
+        raised = alerts.write(replay_alerts(records, opening).select(*_names(ALERT_OUTPUT)), batch_id)
+        late.write(expenses.filter((F.col("amount") < 0) & (entered < since)).select(*_names(LATE_OUTPUT)), batch_id)
+        newest = expenses.agg(F.max("created_at").alias("newest")).unionByName(clock).agg(F.max("newest").alias("newest"))
+        open_month = first_open_month(clocks.write(newest, batch_id))
+        states.write(closing_state(opening, records, raised).filter(F.col("month") >= open_month), batch_id)
+
     query = (
-        budget_alert_stream(ledger, budgets)
-        .writeStream.format("parquet")
-        .option("path", os.path.join(work_dir, "alerts"))
+        read_stream(spark, ledger_source, "ledger", files_per_trigger)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(ALERT_OUTPUT).parquet(os.path.join(work_dir, "alerts"))
+    return spark.read.schema(ALERT_OUTPUT).parquet(alerts.path).select(*_names(ALERT_OUTPUT))
 
 
-def run_stream_budget_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from coinlens.sources.tables import read_table
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
 
+def run_stream_budget_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_path(spark, f"stream-alerts-{uuid.uuid4().hex}")
     return stream_budget_alerts(spark, table_path(base_dir, "ledger"), read_table(spark, base_dir, "budgets"), work)
 

@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from coinlens.operators import alerts, budgets, ledger, quality, recurring, scoring
+from pyspark.sql import functions as F
+
+from coinlens.operators import alerts, budgets, ingest, ledger, platform, quality, recurring, scoring
 from coinlens.sources.changes import ChangeRun
 from coinlens.sources.statements import csv_records
 from coinlens.sources.tables import SCHEMAS
@@ -82,3 +84,37 @@ def test_change_run_keeps_every_column(spark):
     actions = spark.createDataFrame([(1, 1, 1, "read", NOON)], SCHEMAS["alert_actions"])
     table = ChangeRun(spark, "test").write("alerts", alerts.apply_alert_actions(rows, actions))
     assert table.columns == rows.columns and table.first()["is_read"] and table.first()["title"] == "t"
+
+
+def test_spend_without_entry_time_counts_before_all_else(spark):
+    rows = _ledger(spark, (1, 1, "-90.00", "Food"), (2, 1, "-15.00", "Food"))
+    rows = rows.withColumn("created_at", F.when(F.col("id") == 2, F.col("created_at")))
+    table = spark.createDataFrame([(1, 1, "Food", Decimal("100"), "2025-12", NOON, None)], SCHEMAS["budgets"])
+    got = alerts.budget_alerts(rows, table).collect()
+    assert [(r["transaction_id"], r["alert_type"], r["spent"]) for r in got] == [(2, "budget_exceeded", Decimal("105.00"))]
+
+
+def test_amounts_are_rounded_once(spark):
+    amounts = ["1.0049999", "-1.005", "2.5e0", "+.0049", "99999999999999999", "0.00" + "4" * 40]
+    rows = [(1, i, 1, "f", NOON, "2025-01-01", "ok", amount, "income") for i, amount in enumerate(amounts)]
+    accepted, rejected = ingest.ingest_statements(spark.createDataFrame(rows, SCHEMAS["statement_rows"]))
+    assert {r["line_no"]: str(r["amount"]) for r in accepted.collect()} == {0: "1.00", 1: "1.01", 2: "2.50", 3: "0.00", 5: "0.00"}
+    assert [(r["line_no"], r["reason"]) for r in rejected.collect()] == [(4, "amount_out_of_range")]
+
+
+def test_tiny_limits_are_positive(spark):
+    limits = ["0.0000001", "1.0049999", "0.000", "-5", "1e-400", "1e40"]
+    rows = [(i, 1, f"c{i}", limit, "2025-12", NOON) for i, limit in enumerate(limits)]
+    got = budgets.budget_request_checks(spark.createDataFrame(rows, SCHEMAS["budget_requests"])).collect()
+    assert [r["reason"] for r in got] == [None, None, "limit_not_positive", "limit_not_positive", None, "limit_too_large"]
+    assert [str(r["limit_value"]) for r in got[:2]] == ["0.00", "1.00"]
+
+
+def test_extreme_growth_leaves_other_categories_alone(spark):
+    now = _ledger(spark, (1, 1, "2000000.00", "Odd"), (2, 1, "30.00", "Food"))
+    before = _ledger(spark, (3, 1, "0.01", "Odd"), (4, 1, "20.00", "Food")).withColumn("date", F.date_sub("date", 30))
+    rows = now.unionByName(before)
+    got = {r["category"]: (r["growth"], r["status"]) for r in platform.category_growth(rows, "2025-12").collect()}
+    assert got == {"Odd": (None, "increasing"), "Food": (Decimal("50.00"), "increasing")}
+    top = platform.top_growing_categories(rows, "2025-12").orderBy("rank").collect()
+    assert [r["category"] for r in top] == ["Odd", "Food"]

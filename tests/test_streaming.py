@@ -1,13 +1,15 @@
 """Streams equal their batch twins over several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinlens.operators import alerts, ingest, monitoring, platform
-from coinlens.sources.tables import Tables
+from coinlens.sources.tables import SCHEMAS, Tables
 from coinlens.streaming import alerts as stream_alerts
 from coinlens.streaming import ingest as stream_ingest
 from coinlens.streaming import monitor as stream_monitor
@@ -62,6 +64,35 @@ def test_stream_budget_alerts_restart(spark, small_dir):
     assert got.exceptAll(want).count() == 0
 
 
+def test_late_expenses_count_or_are_stored(spark):
+    """One file per batch; rows are (id, amount, entry time), all Food."""
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    budget = [(m, 1, "Food", Decimal(100), f"2025-{m:02}", None, None) for m in (9, 10, 11)]
+    budgets = spark.createDataFrame(budget, SCHEMAS["budgets"])
+    batches = [
+        [(1, "-10", "2025-10-20T10:00")],
+        [(2, "-80", "2025-10-16T10:00"), (3, "-1", "2025-09-30T10:00")],  # four days late; September is closed
+        [(4, "-15", "2025-10-20T11:00"), (5, "-1", "2025-10-20T12:00")],
+        [(6, "-1", "2025-11-05T09:00"), (7, "-1", "2025-10-20T13:00"), (8, "-1", "2025-10-20T14:00")],
+        [(9, "-95", "2025-11-09T09:00")],
+        [(10, "-1", "2025-10-31T09:00"), (11, "-1", "2025-11-09T08:00")],
+    ]
+    source = os.path.join(work, "source")
+    for rows in batches:
+        times = [(i, dt.datetime.fromisoformat(at), Decimal(amount)) for i, amount, at in rows]
+        full = [(i, 1, amount, "x", "Food", at.date(), False, at) for i, at, amount in times]
+        spark.createDataFrame(full, SCHEMAS["ledger"]).coalesce(1).write.mode("append").parquet(source)
+        got = stream_alerts.stream_budget_alerts(spark, source, budgets, os.path.join(work, "run"))
+    assert sorted((r["transaction_id"], r["alert_type"], str(r["spent"])) for r in got.collect()) == [
+        (2, "budget_critical", "90.00"), (4, "budget_exceeded", "105.00"), (5, "budget_critical", "106.00"),
+        (7, "budget_warning", "107.00"), (9, "budget_critical", "96.00"), (11, "budget_warning", "97.00"),
+    ]
+    late = spark.read.parquet(os.path.join(work, "run", "late"))
+    assert sorted(r["id"] for r in late.collect()) == [3, 10]
+    state = spark.read.parquet(os.path.join(work, "run", "state", "batch_id=5")).collect()
+    assert [(r["month"], str(r["spent"]), len(r["sent"])) for r in state] == [("2025-11", "97.00", 2)]
+
+
 def test_stream_unread_counts(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-unread-")
     t = Tables(spark, small_dir)
