@@ -53,6 +53,37 @@ def group_positions(
     )
 
 
+#: A group with more rows than this, and than the MOST_SPLIT-th part of all rows, is
+#: numbered day by day; so MOST_SPLIT groups at most are.
+SPLIT_ROWS, MOST_SPLIT = 1_000_000, 1_000
+
+
+def day_positions(
+    df: DataFrame, group: str, day: str, tie: str, descending: bool = False, name: str = "position"
+) -> DataFrame:
+    """Like :func:`group_positions` for a ``day`` that is a date, with one shuffle of
+    the rows: most groups are numbered whole, in one window, and only the few large
+    ones are cut into days.  What the days before hold is known from a count of these
+    groups alone, small enough (MOST_SPLIT groups of days) to be sent to all tasks.
+    """
+    def order(col: str) -> Column:
+        return F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
+
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    least = sizes.agg(F.greatest(F.lit(SPLIT_ROWS), F.sum("_rows") / MOST_SPLIT).alias("_least"))
+    large = sizes.join(F.broadcast(least), F.col("_rows") > F.col("_least")).select(F.col(group).alias("_group"))
+    days = df.join(F.broadcast(large), F.col(group).eqNullSafe(F.col("_group"))).groupBy("_group", F.col(day).alias("_day"))
+    before = Window.partitionBy("_group").orderBy(order("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_group", "_day", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    )
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(day).eqNullSafe(F.col("_day"))
+    rows = df.join(F.broadcast(starts), same, "left")
+    within = Window.partitionBy(group, "_start").orderBy(order(day), order(tie))
+    position = F.row_number().over(within) + F.coalesce("_start", F.lit(0))
+    return rows.withColumn(name, position).drop("_group", "_day", "_start")
+
+
 #: Rows are numbered in so many slices at once.
 ID_SLICES = 1024
 

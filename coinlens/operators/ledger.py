@@ -3,7 +3,7 @@
 Aggregations are keyed by ``user_id`` (plus month or category).  Spark's
 partial aggregation combines rows before the shuffle, so a power user with a
 large share of the ledger costs no more than any other key.  Full per-user
-numberings use :func:`group_positions`, never one window over a whole user.
+numberings use :func:`day_positions`, never one window over a whole user.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from coinlens.functions.money import (
     percent_or_null,
     sum_money,
 )
-from coinlens.functions.numbering import group_positions
+from coinlens.functions.numbering import day_positions
 from coinlens.sources.tables import Tables
 
 
@@ -146,7 +146,7 @@ def user_transactions(ledger: DataFrame, user_ids: list[int] | None = None) -> D
     rows = ledger.select("id", "user_id", "amount", "description", "category", "date")
     if user_ids is not None:
         rows = rows.filter(F.col("user_id").isin(list(user_ids)))
-    numbered = group_positions(rows, ["user_id"], "date", ["id"], descending=True)
+    numbered = day_positions(rows, "user_id", "date", "id", descending=True)
     return numbered.select(
         "id", "user_id", "amount", "description", "category", "date", F.col("position").cast("bigint")
     )
@@ -170,7 +170,7 @@ def recent_transactions(ledger: DataFrame, k: int = 5) -> DataFrame:
 def time_series(ledger: DataFrame) -> DataFrame:
     """Per-user series with absolute amounts, numbered oldest first."""
     rows = ledger.select("id", "user_id", "date", F.abs("amount").cast(MONEY).alias("amount_abs"))
-    numbered = group_positions(rows, ["user_id"], "date", ["id"])
+    numbered = day_positions(rows, "user_id", "date", "id")
     return numbered.select("id", "user_id", "date", "amount_abs", F.col("position").cast("bigint"))
 
 

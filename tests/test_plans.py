@@ -1,8 +1,12 @@
 """Plan checks: filters reach the scan, no Python in batch jobs, and results do
 not depend on partitioning."""
 
+import pytest
+
+from coinlens.functions import numbering
 from coinlens.operators import alerts, budgets, ledger, platform
 from coinlens.sources.tables import Tables
+from tests.helpers import assert_same
 
 
 def plan_text(df) -> str:
@@ -34,6 +38,25 @@ def test_partitioning_does_not_change_results(spark, small_dir):
     assert c.exceptAll(d).count() == 0
 
 
+def test_numbering_shuffles_the_ledger_once(spark, small_dir):
+    rows = Tables(spark, small_dir).ledger
+    for df, column in ((ledger.user_transactions(rows), "description"), (ledger.time_series(rows), "amount")):
+        df.collect()
+        final = plan_text(df).split("== Initial Plan ==")[0]
+        scans = [line for line in final.splitlines() if "FileScan" in line]
+        assert sum(f"{column}#" in line for line in scans) == 1
+        assert "SortMergeJoin" not in final
+
+
+@pytest.mark.parametrize("split_rows, most", [(10**6, 1000), (50, 1000), (0, 10**9), (10, 3)])
+def test_numbering_large_groups_by_day(spark, odd_dir, monkeypatch, split_rows, most):
+    monkeypatch.setattr(numbering, "SPLIT_ROWS", split_rows)
+    monkeypatch.setattr(numbering, "MOST_SPLIT", most)
+    rows = Tables(spark, odd_dir).ledger
+    assert_same(ledger.user_transactions(rows), odd_dir, ledger.USER_TRANSACTIONS_SQL)
+    assert_same(ledger.time_series(rows), odd_dir, ledger.TIME_SERIES_SQL)
+
+
 def test_category_totals_add_up(spark, small_dir):
     t = Tables(spark, small_dir)
     by_cat = ledger.expense_by_category(t.ledger).groupBy("user_id").sum("total")
