@@ -112,15 +112,25 @@ def test_stream_unread_counts(spark, small_dir):
 
 
 def test_stream_model_monitor(spark, small_dir):
+    """Several batches and a restart in between give what the batch jobs give."""
     work = tempfile.mkdtemp(prefix="stream-monitor-")
     t = Tables(spark, small_dir)
-    got = stream_monitor.stream_model_monitor(
-        spark, os.path.join(small_dir, "ledger.parquet"), os.path.join(small_dir, "model_corrections.parquet"),
-        os.path.join(small_dir, "users.parquet"), work,
-    ).collect()[0]
+    sources = []
+    for name, rows in (("l", t.ledger), ("c", t.model_corrections), ("u", t.users)):
+        parts = split_files(rows, os.path.join(work, f"{name}p"), "created_at")
+        sources.append((parts, os.path.join(work, name)))
+    for upto in (2, 3):
+        for parts, source in sources:
+            stage(parts, source, upto)
+        got = stream_monitor.stream_model_monitor(
+            spark, *[source for _, source in sources], os.path.join(work, "run"), files_per_trigger=1
+        ).collect()[0]
     health = monitoring.model_health(t.ledger, t.model_corrections).collect()[0]
     drift = monitoring.model_drift(t.ledger, t.model_corrections).collect()[0]
     active = platform.active_users(t.users, t.ledger).collect()[0]
     assert got["accuracy"] == health["accuracy"] and got["correction_rate"] == health["correction_rate"]
     assert got["drift"] == drift["drift"] and got["drift_status"] == drift["status"]
     assert (got["total_users"], got["active_users"]) == (active["total_users"], active["active_users"])
+    daily = spark.read.parquet(os.path.join(work, "run", "daily"))
+    assert daily.filter("kind = 'ledger'").agg(F.sum("rows")).first()[0] == t.ledger.count()
+    assert daily.select("batch_id").distinct().count() == 3
