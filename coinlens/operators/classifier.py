@@ -28,7 +28,7 @@ from pyspark.ml.feature import (
     StringIndexer,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.operators.features import training_set
@@ -55,18 +55,21 @@ def tokens(text: F.Column) -> F.Column:
 
 
 def term_rows(rows: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(id, term) per token occurrence, stop words removed."""
+    """(id, term, first) per token occurrence, stop words removed; ``first`` marks the
+    first time that a row holds the term."""
     spark = rows.sparkSession
     stops = F.broadcast(spark.createDataFrame([(w,) for w in stop_words], "term string"))
-    exploded = rows.select("id", F.explode(tokens(F.col("description"))).alias("term"))
-    return exploded.join(stops, "term", "left_anti")
+    split = rows.select("id", tokens(F.col("description")).alias("_tokens"))
+    exploded = split.select("id", "_tokens", F.posexplode("_tokens").alias("_place", "term"))
+    first = F.array_position("_tokens", F.col("term")) == F.col("_place") + 1
+    return exploded.select("id", "term", first.alias("first")).join(stops, "term", "left_anti")
 
 
 def vocabulary(terms: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` terms with most occurrences (ties by term) and their df."""
-    counts = terms.groupBy("term").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("df")
-    )
+    """The ``size`` terms with most occurrences (ties by term) and their df.
+
+    Both are plain counts, so each task sends one row per term, whatever it read."""
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("df"))
     return counts.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(size)
 
 
@@ -79,10 +82,12 @@ def tfidf_features(ledger: DataFrame, stop_words: list[str] | None = None) -> Da
     idf = vocab.crossJoin(n_rows).select(
         "term", (F.log((F.col("_n") + 1) / (F.col("df") + 1)) + 1).alias("_idf")
     )
-    tf = terms.join(F.broadcast(idf), "term").groupBy("id", "term", "_idf").agg(F.count(F.lit(1)).alias("_tf"))
+    # Dealt by row id once: counts and norms are both taken within rows.
+    known = terms.join(F.broadcast(idf), "term").repartition("id")
+    tf = known.groupBy("id", "term", "_idf").agg(F.count(F.lit(1)).alias("_tf"))
     raw = tf.select("id", "term", (F.col("_tf") * F.col("_idf")).alias("_raw"))
-    norms = raw.groupBy("id").agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
-    return raw.join(norms, "id").select("id", "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("id")))
+    return raw.select("id", "term", (F.col("_raw") / norm).alias("weight"))
 
 
 def feature_stages(terms: list[str], idf: list[float], stop_words: list[str]) -> list:

@@ -35,6 +35,14 @@ def test_tfidf_matches_brute_force(spark, small_dir):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_vocabulary_is_counted_before_its_shuffle(spark, small_dir):
+    rows = training_set(Tables(spark, small_dir).ledger)
+    plan = classifier.vocabulary(classifier.term_rows(rows, ["the"]))._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert sent and all("hashpartitioning(term#" in line and "id#" not in line for line in sent)
+    assert "partial_count" in plan
+
+
 def test_held_out_accuracy_and_reload(spark, data_root):
     ledger = Tables(spark, f"{data_root}/sf0.01").ledger
     train = ledger.filter(F.col("id") % 5 != 0)
