@@ -242,6 +242,46 @@ def user_retention(ledger: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DE
     )
 
 
+def daily_activity(ledger: DataFrame) -> DataFrame:
+    """Who has ledger rows on each day: ``date, bucket, users``, a bitmap of user ids.
+
+    A bitmap holds 32,768 ids, so a day takes about a bit per user, whatever the number
+    of rows, and any period's distinct users follow from it without the ledger."""
+    rows = ledger.groupBy("date", F.bitmap_bucket_number("user_id").alias("bucket"))
+    return rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
+
+
+def _users_in(daily: DataFrame, periods: dict[str, Column]) -> DataFrame:
+    """One row with the number of distinct users in each of ``periods``."""
+    buckets = daily.groupBy("bucket").agg(
+        *[F.bitmap_or_agg(F.when(when, F.col("users"))).alias(name) for name, when in periods.items()]
+    )
+    return buckets.agg(*[F.coalesce(F.sum(F.bitmap_count(name)), F.lit(0)).alias(name) for name in periods])
+
+
+def activity_and_retention(
+    users: DataFrame, daily: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """``activity, retention``: the rows of active_users and user_retention in one, from
+    ``daily``, the table of daily_activity."""
+    end, mid, start = (as_date(as_of) - dt.timedelta(days=n * days) for n in range(3))
+    date = F.col("date")
+    counts = _users_in(daily, {
+        "active_users": date >= F.lit(mid),
+        "previous_active": date.between(F.lit(start), F.lit(mid)),
+        "current": date.between(F.lit(mid), F.lit(end)),
+        "either": date.between(F.lit(start), F.lit(end)),
+    })
+    retained = F.col("previous_active") + F.col("current") - F.col("either")
+    rate = F.coalesce(F.try_divide(F.col("active_users") * 100.0, F.col("total_users")), F.lit(0.0))
+    return counts.crossJoin(total_users(users)).select(
+        F.struct("active_users", "total_users", rate.alias("activity_rate")).alias("activity"),
+        F.struct(
+            "previous_active", retained.alias("retained"), percent(retained, F.col("previous_active")).alias("rate")
+        ).alias("retention"),
+    )
+
+
 def retention_cohorts(users: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per sign-up month and months since, how many of its users have ledger rows.
 

@@ -1,19 +1,21 @@
 """Per-user snapshots: the dashboard and the month history view.
 
 Each part is a per-user aggregate (or a small per-user list) computed by its
-own job; the parts meet in left joins on ``user_id``.  Lists nest only
-bounded or per-month rows.
+own job; the parts meet in one grouping or in left joins on ``user_id``.  Lists
+nest only bounded or per-month rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens import DEFAULT_MONTH
 from coinlens.functions.dates import in_month
-from coinlens.functions.money import MONEY
-from coinlens.operators.budgets import budget_status, unread_counts
+from coinlens.functions.money import MONEY, expense_value, income_value, money, sum_money
+from coinlens.operators.budgets import budget_status
 from coinlens.operators.ledger import (
     available_months, expense_by_category, financial_summary, monthly_amounts, recent_transactions,
 )
@@ -59,6 +61,11 @@ def transaction_history(users: DataFrame, ledger: DataFrame, month: str = DEFAUL
     )
 
 
+def _items(df: DataFrame, name: str, fields: list[str], order: list[str]) -> DataFrame:
+    """``user_id`` and ``name``: an entry of a list, led by what it is sorted by."""
+    return df.select("user_id", F.struct(*[F.col(c).alias(f"_{c}") for c in order], F.struct(*fields).alias("_v")).alias(name))
+
+
 def user_dashboard(
     users: DataFrame, ledger: DataFrame, amounts: DataFrame, budgets: DataFrame, alerts: DataFrame,
     month: str = DEFAULT_MONTH,
@@ -68,37 +75,49 @@ def user_dashboard(
     latest ones) and months with activity.
 
     ``amounts`` is :func:`monthly_amounts` of the ledger, best as a stored table: all
-    parts but the recent rows come from it."""
-    in_this = amounts.filter(in_month(F.col("date"), month))
-
-    def totals(rows: DataFrame, name: str) -> DataFrame:
-        return financial_summary(users, rows).select("user_id", F.struct("income", "expense", "savings").alias(name))
+    parts but the recent rows come from it.  Each part gives rows with a column of its
+    own; all rows together are grouped by user once."""
+    in_this = in_month(F.col("date"), month)
 
     def categories(rows: DataFrame, name: str) -> DataFrame:
-        return _nested(expense_by_category(rows).withColumn("_neg", -F.col("total")), "user_id", name,
-                       ["category", "total"], ["_neg", "category"])
-
-    lists = [
-        _nested(recent_transactions(ledger), "user_id", "recent",
-                ["id", "date", "amount", "description", "category"], ["rank"]),
-        categories(amounts, "categories"),
-        categories(in_this, "month_categories"),
-        _nested(budget_status(budgets, amounts, month), "user_id", "budgets",
-                ["budget_id", "category", "limit_amount", "spent", "remaining", "percentage", "status"],
-                ["category", "budget_id"]),
-        _nested(latest_unread(alerts), "user_id", "latest_unread",
-                ["id", "alert_type", "category", "title", "created_at"], ["rank"]),
-        _nested(available_months(amounts), "user_id", "months", ["month"], ["month"], desc=True),
+        return _items(expense_by_category(rows).withColumn("neg", -F.col("total")), name, ["category", "total"],
+                      ["neg", "category"])
+
+    lists = {
+        "recent": _items(recent_transactions(ledger), "recent", ["id", "date", "amount", "description", "category"], ["rank"]),
+        "categories": categories(amounts, "categories"),
+        "month_categories": categories(amounts.filter(in_this), "month_categories"),
+        "budgets": _items(budget_status(budgets, amounts, month), "budgets",
+                          ["budget_id", "category", "limit_amount", "spent", "remaining", "percentage", "status"],
+                          ["category", "budget_id"]),
+        "latest_unread": _items(latest_unread(alerts), "latest_unread",
+                                ["id", "alert_type", "category", "title", "created_at"], ["rank"]),
+        "months": _items(available_months(amounts), "months", ["month"], ["month"]),
+    }
+    parts = [
+        users.select(F.col("id").alias("user_id"), F.lit(True).alias("known")),
+        amounts.select("user_id", "amount", F.when(in_this, F.col("amount")).alias("month_amount")),
+        alerts.filter(F.col("is_read") == F.lit(False)).select("user_id", F.lit(1).alias("unread")),
+        health_score(users, amounts).select("user_id", F.struct("score", "s", "e", "c").alias("health")),
+        *lists.values(),
     ]
-    score = health_score(users, amounts).select("user_id", F.struct("score", "s", "e", "c").alias("health"))
-    out = users.select(F.col("id").alias("user_id"))
-    for part in (totals(amounts, "totals"), totals(in_this, "month_totals"), score, unread_counts(alerts), *lists):
-        out = out.join(part, "user_id", "left")
-    return out.select(
-        "user_id", "totals", "month_totals", "health",
-        F.coalesce("unread", F.lit(0)).cast("bigint").alias("unread_alerts"),
-        *[F.coalesce(name, F.array()).alias(name) for name in (part.columns[1] for part in lists)],
-    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def totals(amount: str, name: str) -> Column:
+        income, expense = sum_money(income_value(F.col(amount))), sum_money(expense_value(F.col(amount)))
+        return F.struct(income.alias("income"), expense.alias("expense"), money(income - expense).alias("savings")).alias(name)
+
+    def listed(name: str) -> Column:
+        return F.transform(F.sort_array(F.collect_list(name), asc=name != "months"), lambda x: x["_v"]).alias(name)
+
+    return rows.groupBy("user_id").agg(
+        F.bool_or("known").alias("known"),
+        totals("amount", "totals"),
+        totals("month_amount", "month_totals"),
+        F.first("health", ignorenulls=True).alias("health"),
+        F.coalesce(F.sum("unread"), F.lit(0)).alias("unread_alerts"),
+        *[listed(name) for name in lists],
+    ).filter("known").drop("known")
 
 
 def latest_unread(alerts: DataFrame, k: int = 5) -> DataFrame:

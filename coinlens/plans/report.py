@@ -30,6 +30,7 @@ def platform_report(
     users: DataFrame,
     ledger: DataFrame,
     amounts: DataFrame,
+    activity: DataFrame,
     corrections: DataFrame,
     metrics: DataFrame,
     as_of: str = DEFAULT_AS_OF,
@@ -39,15 +40,15 @@ def platform_report(
     """One row with ``metrics``, ``trends`` and ``model`` sections.
 
     ``amounts`` is ``monthly_amounts`` of the ledger, best as a stored table: the
-    parts that only add up amounts come from it."""
+    parts that only add up amounts come from it.  ``activity`` is ``daily_activity``
+    of the ledger, for the parts that count active users."""
     user_metrics = (
         _one_row(platform.total_users(users), "users")
-        .crossJoin(_one_row(platform.active_users(users, ledger, as_of, days), "activity"))
+        .crossJoin(platform.activity_and_retention(users, activity, as_of, days))
         .crossJoin(_as_list(platform.avg_monthly_spending(amounts, month), "avg_monthly_spending", ["side"]))
         .crossJoin(_one_row(platform.avg_savings_rate(amounts, month), "avg_savings_rate"))
         .crossJoin(_as_list(platform.category_distribution_both(ledger),
                             "category_distribution", ["side", "category"]))
-        .crossJoin(_one_row(platform.user_retention(ledger, as_of, days), "retention"))
     )
     trends = (
         _as_list(platform.category_growth_both(amounts, month), "category_growth",
@@ -86,8 +87,10 @@ def export_report(report: DataFrame, path: str) -> None:
 
 def run_platform_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    amounts = ChangeRun(spark, "platform-amounts").write("monthly_amounts", monthly_amounts(t.ledger))
-    return platform_report(t.users, t.ledger, amounts, t.model_corrections, t.model_metrics)
+    run = ChangeRun(spark, "platform-amounts")
+    amounts = run.write("monthly_amounts", monthly_amounts(t.ledger))
+    activity = run.write("daily_activity", platform.daily_activity(t.ledger))
+    return platform_report(t.users, t.ledger, amounts, activity, t.model_corrections, t.model_metrics)
 
 
 def run_export_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,35 +144,27 @@ def typed_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Typed load of the seven stored tables with per-table row counts.
 
     Returns one row per table: ``rows_in``, ``rows_kept`` and ``rows_rejected``.
-    With ``out_dir``, a new folder, the kept rows are written as typed tables and the rejected
-    rows to ``<out_dir>/quarantine/<table>``.
+    The kept rows are written as typed tables under ``out_dir``, a new folder, and the
+    rejected rows to ``<out_dir>/quarantine/<table>``.  Rows are counted while the kept
+    ones are written; only a table with rejected rows is read again, for these.
     """
     counts = []
     for name in STORED_TABLES:
+        seen = Observation()
         df = read_table(spark, base_dir, name)
-        if out_dir is not None:
-            kept, rejected = typed_table(df, name)
-            kept.write.parquet(os.path.join(out_dir, name))
-            rejected.write.parquet(os.path.join(out_dir, "quarantine", name))
-        counts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("rows_in"),
-                F.count_if(_kept_condition(name)).alias("rows_kept"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "rows_in",
-                "rows_kept",
-                (F.col("rows_in") - F.col("rows_kept")).alias("rows_rejected"),
-            )
+        counted = df.observe(
+            seen, F.count(F.lit(1)).alias("rows_in"), F.count_if(_kept_condition(name)).alias("rows_kept")
         )
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
+        typed_table(counted, name)[0].write.parquet(os.path.join(out_dir, name))
+        rows_in, rows_kept = seen.get["rows_in"], seen.get["rows_kept"]
+        counts.append((name, rows_in, rows_kept, rows_in - rows_kept))
+        source = df if rows_in > rows_kept else spark.createDataFrame([], df.schema)
+        typed_table(source, name)[1].write.parquet(os.path.join(out_dir, "quarantine", name))
+    return spark.createDataFrame(counts, "table_name string, rows_in long, rows_kept long, rows_rejected long")
 
 
 def load_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ def test_report_sections_equal_the_single_jobs(spark, odd_dir):
 
     same(report["metrics"]["avg_monthly_spending"], platform.avg_monthly_spending(t.ledger))
     same(report["metrics"]["avg_savings_rate"], platform.avg_savings_rate(t.ledger))
+    same(report["metrics"]["activity"], platform.active_users(t.users, t.ledger))
+    same(report["metrics"]["retention"], platform.user_retention(t.ledger))
     same(report["trends"]["category_growth"], platform.category_growth_both(t.ledger))
     same(report["trends"]["seasonal_trends"], platform.seasonal_trends_both(t.ledger))
     same(report["model"]["accuracy"], monitoring.categorization_accuracy(t.ledger, t.model_corrections))
