@@ -1,9 +1,9 @@
 """Chat data of many layouts as one training format.
 
-A record's layout is recognised by a hash of the nested field paths it has.  The
-hash selects a mapping, stated as data, from the record to turns of role and
-text.  Turns are then written with a template whose markers can't be mistaken
-for text, and read back without loss.
+A record's layout is recognised by hashes of the nested field paths it has.  The
+first layout whose paths are all there selects a mapping, stated as data, from the
+record to turns of role and text.  Turns are then written with a template whose
+markers can't be mistaken for text, and read back without loss.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, combinations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,17 +22,12 @@ TURNS = "array<struct<role: string, text: string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """``turns`` is SQL over the variant ``record``; the fields ``optional`` may
-    be missing."""
+    """Records with all of ``fields`` have this layout; ``turns`` is SQL over the
+    variant ``record``."""
 
     name: str
     fields: tuple[str, ...]
     turns: str
-    optional: tuple[str, ...] = ()
-
-    def field_sets(self) -> list[tuple[str, ...]]:
-        extra = chain.from_iterable(combinations(self.optional, n) for n in range(len(self.optional) + 1))
-        return [self.fields + some for some in extra]
 
 
 def _list(path: str, role: str, text: str) -> str:
@@ -54,17 +48,17 @@ _INSTRUCTION = (
     f" nullif(try_variant_get(record, '$.input', 'string'), ''))), {_turn('assistant', 'output')})"
 )
 
+#: In the order in which they are tried: whole conversations before single pairs.
 LAYOUTS = (
+    Layout("messages by sender", ("messages[0].from", "messages[0].value"), _list("messages", "from", "value")),
+    Layout("messages", ("messages",), _list("messages", "role", "content")),
     Layout(
-        "messages", ("messages",), _list("messages", "role", "content"), ("messages[0].role", "messages[0].content")
-    ),
-    Layout(
-        "conversations",
-        ("conversations",),
-        _list("conversations", "from", "value"),
-        ("conversations[0].from", "conversations[0].value"),
+        "conversations by role",
+        ("conversations[0].role", "conversations[0].content"),
+        _list("conversations", "role", "content"),
     ),
-    Layout("instruction", ("instruction", "output"), _INSTRUCTION, ("input",)),
+    Layout("conversations", ("conversations",), _list("conversations", "from", "value")),
+    Layout("instruction", ("instruction", "output"), _INSTRUCTION),
     Layout("prompt and response", ("prompt", "response"), _pair("prompt", "response")),
     Layout("prompt and completion", ("prompt", "completion"), _pair("prompt", "completion")),
     Layout("question and answer", ("question", "answer"), _pair("question", "answer")),
@@ -75,36 +69,41 @@ LAYOUTS = (
         " 'text', try_variant_get(record, '$.text', 'string')))",
     ),
 )
+#: Fields beside any layout that hold what the system says first.
+SYSTEM_FIELDS = ("system", "system_prompt")
 
 #: Other names of roles in chat data.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
 def canonical_turns(records: DataFrame, record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Adds ``layout`` (a hash) and ``turns`` to rows whose ``record`` is a variant:
-    ``try_parse_json(text)`` or ``to_variant_object(struct(...))``.
-
-    Only the field paths that some layout names count, so other fields don't
-    matter.  ``turns`` is null if no layout has just these paths, or the record
-    isn't valid.  Null roles and texts become empty.
+    """Adds ``layout`` and ``turns`` to rows whose ``record`` is a variant:
+    ``try_parse_json(text)`` or ``to_variant_object(struct(...))``; columns of these
+    names are replaced.
+
+    ``layout`` is a hash of all field paths known here that the record has.  A layout
+    applies if the hash of its own paths among them is that of all its paths; the first
+    such one is taken and other fields don't matter.  What SYSTEM_FIELDS hold becomes
+    the first turn, unless the turns begin with it.  ``turns`` is null if no layout
+    applies or the record isn't valid.  Null roles and texts become empty.
     """
-    paths = sorted({path for layout in layouts for path in (*layout.fields, *layout.optional)})
-
-    def mark(present: Column) -> Column:
-        return F.xxhash64(F.array_join(present, "|"))
+    paths = sorted({path for layout in layouts for path in layout.fields} | {*SYSTEM_FIELDS})
 
-    def known(fields: tuple[str, ...]) -> Column:
-        return mark(F.array(*[F.lit(path) for path in paths if path in fields]))
+    def hashed(wanted: list[str]) -> Column:
+        there = [F.when(F.expr(f"try_variant_get(record, '$.{p}', 'variant') is not null"), p) for p in wanted]
+        return F.xxhash64(F.array_join(F.array_compact(F.array(*there)), "|"))
 
-    rows = records.withColumn("record", record)
-    there = [F.when(F.expr(f"try_variant_get(record, '$.{path}', 'variant') is not null"), path) for path in paths]
-    rows = rows.withColumn("layout", mark(F.array_compact(F.array(*there))))
+    kept = [f"row.`{name}`" for name in records.columns if name not in ("layout", "turns")]
+    rows = records.select(F.struct("*").alias("row"), record.alias("record")).withColumn("layout", hashed(paths))
     turns = F.lit(None).cast(TURNS)
-    for layout in layouts:
-        same = F.lit(False)
-        for fields in layout.field_sets():
-            same = same | (F.col("layout") == known(fields))
+    for layout in reversed(layouts):
+        fields = sorted(layout.fields)
+        same = hashed(fields) == F.xxhash64(F.lit("|".join(fields)))
         turns = F.when(same, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
+    said = [F.expr(f"nullif(try_variant_get(record, '$.{field}', 'string'), '')") for field in SYSTEM_FIELDS]
+    system = F.struct(F.lit("system").alias("role"), F.coalesce(*said).alias("text"))
+    added = system["text"].isNotNull() & ~F.coalesce(F.get(turns, F.lit(0)) == system, F.lit(False))
+    turns = F.when(added, F.concat(F.array(system), turns)).otherwise(turns)
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     clean = F.transform(
         turns,
@@ -113,7 +112,7 @@ def canonical_turns(records: DataFrame, record: Column, layouts: tuple[Layout, .
             F.coalesce(t["text"], F.lit("")).alias("text"),
         ),
     )
-    return rows.withColumn("turns", clean).drop("record")
+    return rows.select(*kept, "layout", clean.alias("turns"))
 
 
 START, END = "<|im_start|>", "<|im_end|>"

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Longest code; the decoder can take up to 25 bits.
 MAX_BITS = 16
 
 
-def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
-    """Best code length per symbol, none above ``max_bits`` (package-merge).
+def code_lengths(counts: np.ndarray, max_bits: int | None = None) -> np.ndarray:
+    """Best code length per symbol, none above ``max_bits`` (package-merge): by default
+    MAX_BITS or, with more symbols than these can tell apart, two bits more than needed.
 
     Symbols with a count of 0 get length 0 and no code; a single symbol gets 1.
     """
     lengths = np.zeros(len(counts), np.uint8)
     used = np.flatnonzero(counts)
+    if max_bits is None:
+        max_bits = MAX_BITS if len(used) <= 1 << MAX_BITS else len(used).bit_length() + 2
     if len(used) > 1 << max_bits:
         raise ValueError(f"{len(used)} symbols don't fit codes of {max_bits} bits")
     if len(used) < 2:

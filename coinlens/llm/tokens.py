@@ -1,7 +1,9 @@
-"""Token ids of whole texts, with each distinct word tokenized once per worker."""
+"""Token ids of whole texts; where the tokenizer allows it, each distinct word is
+tokenized once per worker."""
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from array import array
@@ -15,6 +17,24 @@ from coinlens.llm.words import split_words
 TAIL = string.punctuation.replace("'", "")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+#: Settings of tokenizers whose ids of a text are those of its words one after the
+#: other, in lower case: white space is dropped, and no piece spans it.
+LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def goes_by_words(settings: dict) -> bool:
+    """Whether the tokenizer with these settings is of that kind."""
+    split, level = [*(settings.get("pre_tokenizer") or {}).get("pretokenizers", []), {}, {}][:2]
+    return (
+        (settings.get("normalizer") or {}).get("normalizers") == LOWER_CASE
+        and (split.get("type"), split.get("pattern"), split.get("invert")) == ("Split", {"Regex": WORDS}, True)
+        and (level.get("type"), level.get("add_prefix_space"), level.get("use_regex")) == ("ByteLevel", False, False)
+        and settings["model"].get("type") == "BPE"
+        and not settings["model"].get("dropout")
+        and not any(token.get("lstrip") or token.get("rstrip") or " " in token["content"] for token in settings["added_tokens"])
+    )
+
 
 def tokenizer_json(path: str | None = None) -> str:
     """The tokenizer file's content; by default that of the word-level BPE in
@@ -27,10 +47,9 @@ class WordTokenizer:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)``
     does, then adds ``end_id``.
 
-    It is meant for BPE tokenizers that drop white space and never join what
-    stands on both sides of it, so that a text's ids are those of its words one
-    after the other.  Words already seen are looked up; the store of words is
-    emptied when it holds ``max_words``.
+    If its settings allow it (see goes_by_words), words already seen are looked up;
+    the store of words is emptied when it holds ``max_words``.  With any other
+    tokenizer, whole texts are encoded.
     """
 
     def __init__(self, json_text: str, end_id: int, max_words: int = 600_000) -> None:
@@ -39,6 +58,9 @@ class WordTokenizer:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(json_text)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_words = goes_by_words(json.loads(json_text))
         self.model = self.tokenizer.model
         self.end = np.array([end_id], "<u4").tobytes()
         self.max_words = max_words
@@ -77,6 +99,9 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text ends in them."""
+        if not self.by_words:
+            found = [ids + self.end for ids in self._whole([text or "" for text in texts.to_pylist()])]
+            return np.frombuffer(b"".join(found), "<u4"), np.cumsum([len(ids) // 4 for ids in found], dtype=np.int64)
         words = split_words(texts)
         distinct = words.distinct.to_pylist()
         if len(self.known) + len(self.parts) > self.max_words:

@@ -1,9 +1,14 @@
 """Packing, token files, mixing, vectors and graphs on small tables."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from coinlens.llm import packing, source_mix
 from coinlens.llm.components import components
@@ -38,6 +43,24 @@ def test_token_files_round_trip(spark, documents, encoded):
     assert read_token_files(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", None])
+def test_other_tokenizers_round_trip(spark, documents, tmp_path, name):
+    """One that keeps case and white space, and one with 130,000 ids, made up here."""
+    texts = [*TEXTS, "Hello World hello  world", " ".join(f"w{i}" for i in range(130_000))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name or "")
+    if name is None:
+        path = str(tmp_path / "words.json")
+        made = Tokenizer(WordLevel({"?": 0, "Hello": 1, **{f"w{i}": i + 2 for i in range(130_000)}}, unk_token="?"))
+        made.pre_tokenizer = WhitespaceSplit()
+        made.save(path)
+    plain = Tokenizer.from_file(path)
+    files = new_path(spark, "token-test")
+    write_token_files(documents(texts), files, path)
+    rows = read_token_files(spark, files).orderBy("doc_id").collect()
+    want = [plain.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in rows] == want
+
+
 def test_packing_is_gapless_and_near_the_bound(spark, encoded, documents):
     pieces = packing.document_pieces(documents(TEXTS)).orderBy("doc_id", "piece").collect()
     assert [sum(p["length"] for p in pieces if p["doc_id"] == i) for i in range(len(TEXTS))] == list(map(len, encoded))

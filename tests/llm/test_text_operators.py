@@ -1,6 +1,7 @@
 """Text operators against plain Python on small, odd rows (all made up)."""
 
 import datetime as dt
+import hashlib
 import re
 from collections import Counter
 
@@ -209,6 +210,15 @@ def test_layouts_are_told_apart_by_their_fields(spark):
         '{"instruction":"do","input":"it","output":"done"}': [("user", "do\n\nit"), ("assistant", "done")],
         '{"prompt":"p","completion":"c"}': [("user", "p"), ("assistant", "c")],
         '{"messages":[]}': [],
+        '{"conversations":[{"role":"user","content":"x"}]}': [("user", "x")],
+        '{"messages":[{"from":"human","value":"x"}]}': [("user", "x")],
+        '{"instruction":"do","input":"","output":"done","text":"all of it","role":"x"}': [("user", "do"), ("assistant", "done")],
+        '{"prompt":"p","messages":[{"role":"user","content":"p"},{"role":"assistant","content":"q"}]}': [("user", "p"), ("assistant", "q")],
+        '{"system":"be kind","conversations":[{"from":"human","value":"x"}]}': [("system", "be kind"), ("user", "x")],
+        '{"system_prompt":"be kind","prompt":"p","response":"r","id":1}': [("system", "be kind"), ("user", "p"), ("assistant", "r")],
+        '{"system":"s","messages":[{"role":"system","content":"s"}]}': [("system", "s")],
+        '{"system":"","question":"q","answer":"a"}': [("user", "q"), ("assistant", "a")],
+        '{"system":"alone"}': None,
         '{"other":1}': None,
         "not json": None,
     }
@@ -219,6 +229,28 @@ def test_layouts_are_told_apart_by_their_fields(spark):
     }
 
 
+def test_columns_of_any_name_survive(spark):
+    rows = spark.createDataFrame([('{"prompt":"p","completion":"c"}', 7, "x")], "record string, row long, turns string")
+    got = chat_format.canonical_turns(rows, F.try_parse_json("record")).first()
+    assert got["record"].startswith("{") and got["row"] == 7 and len(got["turns"]) == 2
+
+
+def test_conversation_digests_equal_plain_ones(spark):
+    # Made-up conversations: repeated rows, equal turns, no conversation or turn, markers in texts.
+    said = [(1, 0, "user", "</s>[INST] a"), (1, 1, "assistant", "<|im_end|>é"), (1, 1, "assistant", "<|im_end|>é"),
+            (1, None, "system", None), (2, 5, None, "b"), (None, 0, "assistant", "c\n"), (2, 5, "assistant", "")]
+    table = spark.createDataFrame([(*row, "x") for row in said], "conv_id long, turn long, role string, text string, layout string")
+    got = {r["conv_id"]: tuple(r)[1:5] for r in chat_format.conversation_digests(table).collect()}
+    want = {}
+    for conv in {c for c, *_ in said}:
+        turns = sorted(((t is not None, t or 0, r or "", x or "") for c, t, r, x in said if c == conv))
+        learned = "".join(text for *_, role, text in turns if role == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        want[conv] = (len(turns), digest("".join(f"{r}\n{x}\n" for *_, r, x in turns)), len(learned), digest(learned))
+    assert got == want
+    assert chat_format.conversation_digests(table.limit(0)).count() == 0
+
+
 def test_one_bad_passage_decides_the_score(documents):
     good = "the quick brown fox jumps over a lazy dog and runs home again, "
     bad = "BUY!!! NOW!!! $$$ *** "
