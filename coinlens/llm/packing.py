@@ -95,7 +95,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to
-    ``capacity``; every other column stays.
+    ``capacity``; columns of these names are replaced, every other one stays.
 
     Groups are dealt by a hash of the whole row, so equal documents spread out
     and reruns agree.  A group is done when its sequences equal their lower
@@ -103,6 +103,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     time, until all are done, one group is left or ROUNDS have passed.
     """
     spark = pieces.sparkSession
+    pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
     schema = f"{pieces.schema.simpleString()[7:-1]},sequence_id:bigint,offset:bigint,_certain:boolean"
 

@@ -125,7 +125,8 @@ def _extra_large(rows: DataFrame) -> DataFrame:
 def mix(
     docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_REPEATS, key: tuple[str, ...] = ("doc_id", "size")
 ) -> DataFrame:
-    """Adds ``size``, ``source_size``, ``target``, ``positions`` and ``taken``.
+    """Adds ``source_size``, ``target``, ``positions`` and ``taken``; columns of these
+    names are replaced, all others stay.
 
     ``docs`` has ``doc_id, source, size``; ``schedules`` has a row per source:
     ``source, schedule``, with times from 0 to 1 in rising order.
@@ -143,6 +144,10 @@ def mix(
     Small documents of a source are put in order in blocks, so that no task
     holds a whole source.
     """
+    kept = [name for name in docs.columns if name not in ("source_size", "target", "positions", "taken")]
+    own = [name for name in kept if name in ("doc_id", "source", "size", *key)]
+    others = [F.col(f"`{name}`") for name in kept if name not in own]  # may have names used below
+    docs = docs.select(*own, F.struct(F.lit(None).alias("_"), *others).alias("_others"))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     targets = source_targets(sizes, schedules, max_repeats).withColumnRenamed("source", "_source")
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
@@ -184,7 +189,8 @@ def mix(
     none = F.array().cast("array<double>")
     rows = rows.withColumn("positions", F.when(F.col("size") > 0, times).otherwise(none))
     rows = rows.withColumn("taken", F.size("positions") * F.col("size"))
-    rows = rows.select(*docs.columns, "source_size", "target", "positions", "taken")
+    kept = [name if name in own else F.col(f"_others.`{name}`") for name in kept]
+    rows = rows.select(*kept, "source_size", "target", "positions", "taken")
     first = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
     return rows.withColumn("_first", first).repartitionByRange("_first", "doc_id").sortWithinPartitions("_first", "doc_id").drop("_first")
 

@@ -96,6 +96,16 @@ def test_mix_meets_its_targets(spark):
     assert again == dict(zip(got["doc_id"], got["taken"]))
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["weight", "segments", "schedule", "_rest", "a b", "target", "offset"]
+    docs = spark.range(40).selectExpr("id as doc_id", "'s' as source", "id as size", *[f"-id as `{name}`" for name in names])
+    mixed = source_mix.mix(docs, source_mix.rotating_schedules(docs))
+    assert mixed.columns == [*[c for c in docs.columns if c != "target"], "source_size", "target", "positions", "taken"]
+    assert mixed.filter("weight <> -doc_id or `a b` <> -doc_id or target < 0").count() == 0
+    packed = packing.pack(docs.filter("size > 0").withColumnRenamed("size", "length"), capacity=100)
+    assert packed.columns[-2:] == ["sequence_id", "offset"] and packed.filter("weight = -doc_id and offset >= 0").count() == 39
+
+
 def test_nearest_vectors_by_exact_score(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(300, 20)).round(3).tolist()
