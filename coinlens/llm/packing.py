@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinlens.llm.store import corpus_table, saved
 from coinlens.llm.token_files import END_ID
@@ -105,7 +106,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
-    schema = f"{pieces.schema.simpleString()[7:-1]},sequence_id:bigint,offset:bigint,_certain:boolean"
+    added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+    schema = T.StructType([*pieces.schema.fields, *added, T.StructField("_certain", T.BooleanType())])
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop(columns="_group").sort_values(columns, ignore_index=True)

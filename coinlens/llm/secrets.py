@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinlens.llm.membership import likely_among
 from coinlens.llm.store import corpus_table, saved
 from coinlens.llm.trigrams import trigram_query
 
@@ -105,8 +106,9 @@ def _same(left: str, right: str) -> Column:
 
 
 def _spans(docs: DataFrame, index: DataFrame, rules: list[Rule]) -> DataFrame:
-    found = candidates(index, rules)
-    asked = _keyed(docs).alias("d").join(found.alias("c"), _same("d", "c")).select("d.*", "kinds")
+    found = saved(candidates(index, rules).withColumn("number", F.xxhash64(*KEY)), "secret-candidates")
+    likely = likely_among(_keyed(docs), F.xxhash64(*KEY), found, "number")  # few texts are shuffled
+    asked = likely.alias("d").join(found.alias("c"), _same("d", "c")).select("d.*", "kinds")
     verified = [
         F.when(F.array_contains("kinds", rule.kind), _pieces(rule, F.col("text"))).otherwise(F.array().cast(PIECES))
         for rule in rules if trigram_query(rule.pattern)
