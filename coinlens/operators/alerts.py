@@ -154,7 +154,8 @@ def replay_alerts(records: DataFrame, opening: DataFrame | None = None) -> DataF
     for level, least in ((EXCEEDED, 100), (CRITICAL, 90), (WARNING, 80)):
         reached = (F.col("_pct") >= least) & free
         if opening is not None:
-            sent = F.coalesce(F.array_contains("sent", F.struct(F.col("_cday").alias("day"), F.lit(level).alias("alert_type"))), F.lit(False))
+            same = F.struct(F.col("_cday").alias("day"), F.lit(level).alias("alert_type"))
+            sent = F.coalesce(F.array_contains("sent", same), F.lit(False))
         replay = replay.withColumn(f"_{level}", F.min(F.when(reached & ~sent, order)).over(day))
         free = free & ~order.eqNullSafe(F.col(f"_{level}"))
         alert_type = F.coalesce(alert_type, F.when(order == F.col(f"_{level}"), F.lit(level)))
