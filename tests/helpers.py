@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "users", "ledger", "statement_rows", "recurring_expenses", "budgets", "budget_requests",
+    "users", "ledger", "statement_rows", "statement_files", "recurring_expenses", "budgets", "budget_requests",
     "alerts", "alert_actions", "model_metrics", "model_corrections", "signup_requests",
 ]
 
