@@ -1,6 +1,6 @@
 """Document fingerprints by winnowing, in Spark SQL expressions only.
 
-Every run of GRAM words is hashed.  Of each WINDOW hashes in a row the smallest
+Every run of GRAM words has a rolling hash.  Of each WINDOW hashes in a row the smallest
 is kept, the rightmost one if several are equal, with its position.  Two texts
 that share ``GRAM + WINDOW - 1`` words in a row therefore share a kept hash, and
 its positions say where.
@@ -22,20 +22,39 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+
+
+def _run_hashes(codes: Column, length: int) -> Column:
+    """The rolling hash (a cyclic polynomial) of the ``length`` codes from each place on;
+    null where fewer follow.
+
+    One code more turns a run's hash by a bit and adds the code.  Expressions carry
+    nothing from one place to the next, so runs are put together from hashes of
+    shorter ones, which all runs around them share: few steps for any length."""
+    if length == 1:
+        return codes
+
+    def joined(first: Column, second: Column, size: int, more: int) -> Column:
+        return F.transform(first, lambda h, i: _rotated(h, more).bitwiseXOR(F.get(second, i + size)))
+
+    half = length // 2
+    doubled = _let(_run_hashes(codes, half), lambda halves: joined(halves, halves, half, half))
+    return joined(doubled, codes, length - 1, 1) if length % 2 else doubled
+
+
 def _gram_hashes(words: Column, gram: int) -> Column:
     """Hashes of all runs of ``gram`` words; of all words, if there are fewer."""
-    codes = F.transform(words, lambda w: F.xxhash64(w))
 
     def grams(codes: Column) -> Column:
-        last = F.size(codes) - gram
-        runs = F.transform(
-            F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(gram)])
-        )
-        return F.when(last >= 0, runs).when(F.size(codes) > 0, F.array(F.xxhash64(codes))).otherwise(
+        whole = F.aggregate(codes, F.lit(0).cast("bigint"), lambda h, code: _rotated(h, 1).bitwiseXOR(code))
+        runs = F.slice(_run_hashes(codes, gram), F.lit(1), F.greatest(F.size(codes) - gram + 1, F.lit(0)))
+        return F.when(F.size(codes) >= gram, runs).when(F.size(codes) > 0, F.array(whole)).otherwise(
             F.array().cast("array<bigint>")
         )
 
-    return _let(codes, grams)
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), grams)
 
 
 def _smaller_of(keys: Column, distance: int) -> Column:

@@ -84,21 +84,30 @@ def test_perfect_hash_numbers_each_key_once():
     assert len(PerfectHash.build(keys[:0]).find(keys[:3])) == 3
 
 
-def test_winnowing_keeps_the_rightmost_minimum_of_each_window(spark):
+def rolled(codes, gram):
+    """Hashes of all runs, each from the one before: turned, without its first code, with the next."""
+    turned = lambda x, bits: (x << bits % 64 | x >> 64 - bits % 64) % 2**64
+    hashes, h = [], 0
+    for i, code in enumerate(codes):
+        h = turned(h, 1) ^ code ^ (turned(codes[i - gram], gram) if i >= gram else 0)
+        hashes.append(h)
+    return hashes[gram - 1 :] or hashes[-1:]
+
+
+@pytest.mark.parametrize("gram, window", [(5, 8), (1, 1), (2, 4), (7, 2)])
+def test_winnowing_keeps_the_rightmost_minimum_of_each_window(spark, gram, window):
     texts = [*ODD, " ".join(f"w{i % 17}" for i in range(200)), "same same same same same same same same same same same same"]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("print", winnowed(F.col("text")))
+    names = sorted({w for t in texts for w in WORD.findall(t or "")})
+    codes = dict(map(tuple, spark.createDataFrame([(n,) for n in names], "w string").select("w", F.xxhash64("w")).collect()))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("print", winnowed(F.col("text"), gram, window))
     for text, found in rows.collect():
-        words = WORD.findall(text or "")
-        grams = [words[i : i + 5] for i in range(len(words) - 4)] or ([words] if words else [])
-        hashes = [r[0] for r in spark.createDataFrame([(i, g) for i, g in enumerate(grams)], "i int, g array<string>")
-                  .select("i", F.transform("g", lambda w: F.xxhash64(w)).alias("h"))
-                  .select(F.when(F.size("h") == 5, F.xxhash64(*[F.get("h", F.lit(k)) for k in range(5)]))
-                          .otherwise(F.xxhash64("h")), "i").orderBy("i").collect()] if grams else []
-        order = [((h % 2**64) >> 33, -i) for i, h in enumerate(hashes)]
-        places = {-min(order[s : s + 8])[1] for s in range(max(1, len(order) - 7))} if order else set()
-        assert [(x["position"], x["hash"]) for x in found] == [(i, hashes[i]) for i in sorted(places)]
+        hashes = rolled([codes[w] % 2**64 for w in WORD.findall(text or "")], gram)
+        order = [(h >> 33, -i) for i, h in enumerate(hashes)]
+        places = {-min(order[s : s + window])[1] for s in range(max(1, len(order) - window + 1))} if order else set()
+        assert [(x["position"], x["hash"] % 2**64) for x in found] == [(i, hashes[i]) for i in sorted(places)]
     same = rows.select(likeness(F.col("print"), F.col("print"))).distinct().collect()
     assert [r[0] for r in same] == [1.0]
+    assert rows.limit(0).count() == 0
 
 
 def test_huffman_codes_round_trip_within_the_limit():
