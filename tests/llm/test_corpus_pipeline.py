@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from coinlens.llm import quality
+from coinlens.llm.store import saved
 
 DOCUMENT = "doc_id long, source string, text string, n_chars long"
 GOOD, BAD = "the quick brown fox jumps over a lazy dog and runs home again, ", "BUY!!! NOW!!! $$$ *** "
@@ -64,3 +66,33 @@ def test_labels_of_other_documents_take_no_places(spark, documents):
     model = quality.train_quality_model(docs, labels, max_docs=40)
     scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, model).collect()}
     assert all((scores[n] > 0.5) == bool(n % 2) for n in range(60))
+
+
+def test_stages_follow_each_other_on_documents(spark, stored, monkeypatch):
+    shared = "This line is shared by many documents and says nothing new."
+    random = np.random.default_rng(2)
+    words = ["the", "quick", "brown", "fox", "jumps", "over", "lazy", "dog", "runs", "home", "again", "while", "rain", "falls"]
+    clean = lambda: " ".join(f"{random.choice(words)}{random.choice(words)}" for _ in range(60))
+    docs = [(n, "ab"[n % 2], f"{clean()}\n{shared}") for n in range(60)]
+    docs += [(60 + n, "a", docs[n][2].replace(shared, "the end")) for n in range(5)]  # near copies of the first five
+    docs += [(100 + n, "b", BAD * (9 + n)) for n in range(40)]
+    folder = stored(docs, [(i, int(i < 100)) for i, *_ in docs])
+    after = {}
+
+    def watched(name, stage):
+        def run(*given):
+            after[name] = saved(stage(*given), "watched-stage")
+            return after[name]
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    packed = corpus_pipeline.run(spark, folder).toPandas()
+    good, lines, single, mixed = [after[name].toPandas() for name, _ in corpus_pipeline.STAGES[:4]]
+    assert sorted(good["doc_id"]) == list(range(65))
+    assert lines.set_index("doc_id")["text"].str.contains(shared, regex=False).pipe(lambda x: list(x[x].index)) == [59]
+    assert (lines["n_chars"] == lines["text"].str.len()).all() and len(lines) == 65
+    assert sorted(single["doc_id"]) == list(range(60))
+    assert set(mixed["doc_id"]) <= set(range(60)) and list(mixed.columns) == list(good.columns)
+    assert Counter(packed[packed["piece"] == 0]["doc_id"]) == Counter(mixed["doc_id"])
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 4096

@@ -1,6 +1,7 @@
 """Packing, token files, mixing, vectors and graphs on small tables."""
 
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,17 @@ def test_packing_is_gapless_and_near_the_bound(spark, encoded, documents):
     assert packing.pack(rows.limit(0)).count() == 0
 
 
+def test_pieces_say_where_their_ids_lie(documents, encoded):
+    want = [
+        (doc, number, start, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+        for doc, ids in enumerate(encoded)
+        for number, start in enumerate(range(0, len(ids), 1000))
+        for part in [ids[start : start + 1000]]
+    ]
+    assert len(want) > len(encoded)
+    assert sorted(map(tuple, packing.document_pieces(documents(TEXTS), capacity=1000).collect())) == want
+
+
 def test_mix_meets_its_targets(spark):
     random = np.random.default_rng(0)
     rows = [(i, [None, "a", "b", "c", "d"][i % 5 if i % 3 else 1], int(n)) for i, n in enumerate(random.integers(0, 90, 3000))]

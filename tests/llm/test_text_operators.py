@@ -14,7 +14,7 @@ from coinlens.llm.fingerprints import likeness, winnowed
 from coinlens.llm.huffman import Coder, code_lengths
 from coinlens.llm.near_duplicates import near_duplicates
 from coinlens.llm.perfect_hash import PerfectHash
-from coinlens.llm.quality import fit_attention, passage_features, score_quality
+from coinlens.llm.quality import CODE, GATE, AttentionModel, fit_attention, passage_features, score_quality
 from coinlens.llm.words import split_words
 from pyspark.sql import functions as F
 
@@ -271,3 +271,32 @@ def test_one_bad_passage_decides_the_score(documents):
     assert len(scores) == len(asked) and all(0 <= s <= 1 for s in scores.values())
     assert scores[len(ODD)] > 0.7 > 0.3 > scores[len(ODD) + 1]
     assert Counter(scores[i] for i in (0, 1, 2)).most_common(1)[0][1] == 3
+
+
+def test_attention_equals_a_plain_computation():
+    random = np.random.default_rng(5)
+    shapes = {"encode": (4, CODE), "side": (CODE, GATE), "gate": (CODE, GATE), "attend": (GATE,), "score": (CODE,),
+              "encode_bias": (CODE,), "score_bias": ()}
+    w = {name: np.array(random.normal(size=shape)) for name, shape in shapes.items()}
+    features, ends, labels = random.normal(size=(9, 4)), np.array([1, 4, 9]), np.array([1.0, 0.0, 1.0])
+    model = AttentionModel(features.mean(axis=0), features.std(axis=0), w)
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def plain():
+        scores = []
+        for passages in np.split(features, ends[:-1]):
+            codes = [np.tanh((x - model.mean) / model.scale @ w["encode"] + w["encode_bias"]) for x in passages]
+            power = [np.exp(np.tanh(c @ w["side"]) * sigmoid(c @ w["gate"]) @ w["attend"]) for c in codes]
+            scores.append(sigmoid(sum(p * c for p, c in zip(power, codes)) / sum(power) @ w["score"] + w["score_bias"]))
+        return np.array(scores)
+
+    loss = lambda: -np.mean(labels * np.log(plain()) + (1 - labels) * np.log(1 - plain()))
+    assert np.allclose(model.scores(features, ends), plain())
+    for name, slopes in model.gradients(features, ends, labels).items():
+        for at in np.ndindex(w[name].shape):
+            old = w[name][at]
+            w[name][at] = old + 1e-5
+            above = loss()
+            w[name][at] = old - 1e-5
+            assert np.isclose((above - loss()) / 2e-5, slopes[at], atol=1e-6)
+            w[name][at] = old
