@@ -102,6 +102,9 @@ def _search(classes: DataFrame, queries: DataFrame, keep: int, tables: int, prob
     """``query, found, score``: the best ``keep`` classes per query in each bucket."""
     index = _coded(classes.select("class_id", "packed"), tables, 1)
     counts = index.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("blocks"))
+    # A row per code, however many vectors there are.  Without the hint Spark may take the
+    # vectors for the smaller side: it doesn't know that each comes once per table and probe.
+    counts = F.broadcast(counts)
     block = F.pmod(F.xxhash64("class_id"), F.lit(1 << 20))
     index = index.join(counts, "code").select(
         "code", F.pmod(block, "blocks").alias("block"), "class_id", "packed", F.lit(False).alias("asks")

@@ -13,8 +13,8 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from coinlens.llm import packing, source_mix
 from coinlens.llm.components import components
-from coinlens.llm.nearest_vectors import nearest
-from coinlens.llm.store import new_path
+from coinlens.llm.nearest_vectors import _search, nearest, usable_vectors
+from coinlens.llm.store import new_path, saved
 from coinlens.llm.token_files import read_token_files, write_token_files
 from coinlens.llm.tokens import WordTokenizer, tokenizer_json
 
@@ -138,6 +138,23 @@ def test_nearest_vectors_by_exact_score(spark):
     assert found[found["query_id"] == 0].sort_values("rank")["vec_id"].tolist()[:3] == [5, 10, 250]
 
 
+def test_search_broadcasts_no_vectors(spark):
+    values = np.random.default_rng(1).normal(size=(300, 20)).tolist()
+    rows = usable_vectors(spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<double>"))
+    classes = saved(rows.withColumnRenamed("vec_id", "class_id"), "classes-test")
+    queries = saved(classes.filter("class_id < 5"), "queries-test")
+
+    def nodes(plan):
+        yield plan
+        children = plan.children()
+        for i in range(children.size()):
+            yield from nodes(children.apply(i))
+
+    plan = _search(classes, queries, 5, 4, 3)._jdf.queryExecution().executedPlan().initialPlan()
+    sent = [node.output().mkString(",") for node in nodes(plan) if node.nodeName() == "BroadcastExchange"]
+    assert sent and not any("packed" in columns for columns in sent)
+
+
 def test_few_vectors_are_all_found(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [-1.0, 0.1]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = nearest(rows, F.col("vec_id") == 0).orderBy("rank").collect()
