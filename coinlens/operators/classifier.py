@@ -43,6 +43,8 @@ MAX_ITERATIONS = 200
 # Convergence tolerance of the optimiser (the usual default of L-BFGS logistic regression).
 TOLERANCE = 1e-4
 ROWS_PER_TRAINING_PARTITION = 200_000
+#: Occurrences of vocabulary terms that a task weighs: its memory stays the same on any ledger.
+TERMS_PER_TASK = 250_000
 
 
 def english_stop_words() -> list[str]:
@@ -74,16 +76,19 @@ def vocabulary(terms: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
 
 def tfidf_features(ledger: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
-    """Sparse TF-IDF weights (id, term, weight) of each training description."""
+    """Sparse TF-IDF weights (id, term, weight) of each training description.
+
+    The vocabulary is counted at once: its counts say how many tasks share the weighing."""
     rows = training_set(ledger)
     terms = term_rows(rows, english_stop_words() if stop_words is None else stop_words)
-    vocab = vocabulary(terms)
     n_rows = rows.agg(F.count(F.lit(1)).alias("_n"))
-    idf = vocab.crossJoin(n_rows).select(
-        "term", (F.log((F.col("_n") + 1) / (F.col("df") + 1)) + 1).alias("_idf")
-    )
+    vocab = vocabulary(terms).crossJoin(n_rows).select(
+        "term", (F.log((F.col("_n") + 1) / (F.col("df") + 1)) + 1).alias("_idf"), "occurrences"
+    ).collect()  # at most VOCABULARY_SIZE rows
+    idf = ledger.sparkSession.createDataFrame([(r["term"], r["_idf"]) for r in vocab], "term string, _idf double")
+    tasks = max(1, math.ceil(sum(r["occurrences"] for r in vocab) / TERMS_PER_TASK))
     # Dealt by row id once: counts and norms are both taken within rows.
-    known = terms.join(F.broadcast(idf), "term").repartition("id")
+    known = terms.join(F.broadcast(idf), "term").repartition(tasks, "id")
     tf = known.groupBy("id", "term", "_idf").agg(F.count(F.lit(1)).alias("_tf"))
     raw = tf.select("id", "term", (F.col("_tf") * F.col("_idf")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("id")))

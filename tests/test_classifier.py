@@ -35,6 +35,14 @@ def test_tfidf_matches_brute_force(spark, small_dir):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_tfidf_tasks_grow_with_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "TERMS_PER_TASK", 20)
+    rows = [ledger_row(i, 1, -1, "2026-01-05", description="bakery cafe") for i in range(400)]
+    weights = classifier.tfidf_features(table(spark, "ledger", rows))
+    per_task = [r["count"] for r in weights.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800 and max(per_task) <= 60
+
+
 def test_vocabulary_is_counted_before_its_shuffle(spark, small_dir):
     rows = training_set(Tables(spark, small_dir).ledger)
     plan = classifier.vocabulary(classifier.term_rows(rows, ["the"]))._jdf.queryExecution().executedPlan().toString()
