@@ -29,13 +29,13 @@ def failures(*rules: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
 
 
-def validate_transactions(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every failed entry rule per uploaded line (uploads carry no category)."""
+def line_failures(as_of: str = DEFAULT_AS_OF) -> Column:
+    """The entry rules that an uploaded line fails (uploads carry no category)."""
     desc_len = F.length("description")
     numeric = is_number(F.col("amount"))
     value = to_double(F.col("amount"))
     day = to_ymd_date(F.col("txn_date"))
-    failed = failures(
+    return failures(
         ("description_length", F.col("description").isNull() | ~desc_len.between(2, 255)),
         ("amount_not_numeric", ~numeric),
         ("amount_not_positive", numeric & (value <= 0)),
@@ -43,38 +43,57 @@ def validate_transactions(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataF
         ("date_invalid", day.isNull()),
         ("date_in_future", day > F.lit(as_date(as_of))),
     )
-    return lines.select("upload_id", "line_no", (F.size(failed) == 0).alias("valid"), failed.alias("failures"))
+
+
+def validate_transactions(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every failed entry rule per uploaded line."""
+    return checks_of(lines.withColumn("failures", line_failures(as_of)), ["upload_id", "line_no"])
+
+
+def _signup_name() -> Column:
+    return trim_space(F.coalesce(F.col("name"), F.lit("")))
+
+
+def _signup_email() -> Column:
+    return trim_space(F.coalesce(F.col("email"), F.lit("")))
+
+
+def signup_failures() -> Column:
+    """The registration rules that a sign-up request fails."""
+    return failures(
+        ("name_too_short", F.length(_signup_name()) < 2),
+        ("name_too_long", F.length(_signup_name()) > 100),
+        ("email_invalid", ~_signup_email().rlike(EMAIL_PATTERN)),
+    )
 
 
 def signup_fields(requests: DataFrame) -> DataFrame:
     """Requests with trimmed name and email (null read as empty) and failures."""
-    name = trim_space(F.coalesce(F.col("name"), F.lit("")))
-    email = trim_space(F.coalesce(F.col("email"), F.lit("")))
-    failed = failures(
-        ("name_too_short", F.length(name) < 2),
-        ("name_too_long", F.length(name) > 100),
-        ("email_invalid", ~email.rlike(EMAIL_PATTERN)),
-    )
     return requests.select(
         "request_id", "requested_at", F.col("name").alias("_raw_name"),
-        name.alias("name"), email.alias("email"), failed.alias("failures"),
+        _signup_name().alias("name"), _signup_email().alias("email"), signup_failures().alias("failures"),
     )
 
 
 def validate_users(requests: DataFrame) -> DataFrame:
     """Every failed registration rule per sign-up request."""
-    checked = signup_fields(requests)
-    return checked.select("request_id", (F.size("failures") == 0).alias("valid"), "failures")
+    return checks_of(requests.withColumn("failures", signup_failures()), ["request_id"])
+
+
+def checks_of(judged: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, valid, failures`` of rows that carry their ``failures``."""
+    return judged.select(*keys, (F.size("failures") == 0).alias("valid"), "failures")
+
 
+def split_by_rules(run: ChangeRun, rows: DataFrame, failed: Column, keys: list[str]) -> DataFrame:
+    """Writes valid rows and a quarantine with the failed rules; returns every row's check.
 
-def split_by_checks(run: ChangeRun, rows: DataFrame, checks: DataFrame, keys: list[str]) -> DataFrame:
-    """Writes valid rows and a quarantine with the failed rules; returns ``checks``.
-    Rows equal in ``keys`` are copies of one another."""
-    checks = run.write("checks", checks)
-    run.write("valid", rows.join(checks.filter("valid"), keys, "left_semi"))
-    failed = checks.filter("not valid").select(*keys, "failures").dropDuplicates(keys)
-    run.write("quarantine", rows.join(failed, keys))
-    return checks
+    Each row is judged once, by itself, and written with its ``failures``; both parts are
+    filters of that table, so nothing is joined and no task holds more than it streams."""
+    judged = run.write("checks", rows.withColumn("failures", failed))
+    run.write("valid", judged.filter(F.size("failures") == 0).drop("failures"))
+    run.write("quarantine", judged.filter(F.size("failures") > 0))
+    return checks_of(judged, keys)
 
 
 def double_entries(ledger: DataFrame) -> DataFrame:
@@ -97,13 +116,12 @@ def double_entries(ledger: DataFrame) -> DataFrame:
 
 def run_validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = Tables(spark, base_dir).statement_rows
-    checks = validate_transactions(lines, DEFAULT_AS_OF)
-    return split_by_checks(ChangeRun(spark, "line-checks"), lines, checks, ["upload_id", "line_no"])
+    return split_by_rules(ChangeRun(spark, "line-checks"), lines, line_failures(), ["upload_id", "line_no"])
 
 
 def run_validate_users(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = Tables(spark, base_dir).signup_requests
-    return split_by_checks(ChangeRun(spark, "sign-up-checks"), requests, validate_users(requests), ["request_id"])
+    return split_by_rules(ChangeRun(spark, "sign-up-checks"), requests, signup_failures(), ["request_id"])
 
 
 def run_double_entries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from coinlens.operators import alerts, ingest, users
+from coinlens.operators import alerts, ingest, quality, users
 from coinlens.sources.changes import ChangeRun
 from coinlens.sources.tables import Tables, load_tables
+from tests.frames import table
 
 
 def _unique(df, col="id"):
@@ -47,6 +48,18 @@ def test_write_ingest_end_to_end(spark, small_dir):
     assert report.agg(F.sum("rows_added")).collect()[0][0] == added
 
 
+def test_lines_are_split_each_by_itself(spark):
+    line = {"upload_id": 1, "line_no": 1, "txn_date": "2025-01-02", "description": "shop", "amount": "5"}
+    rows = table(spark, "statement_rows", [line, line, line | {"amount": "-5"}, line | {"line_no": 2, "txn_date": "soon"}])
+    run = ChangeRun(spark, "split-test")
+    checks = quality.split_by_rules(run, rows, quality.line_failures(), ["upload_id", "line_no"])
+    assert sorted(map(tuple, checks.collect())) == sorted(map(tuple, quality.validate_transactions(rows).collect()))
+    valid, failed = (spark.read.parquet(f"{run.path}/{name}") for name in ("valid", "quarantine"))
+    assert valid.columns == rows.columns and [(r["line_no"], r["amount"]) for r in valid.collect()] == [(1, "5"), (1, "5")]
+    assert sorted((r["line_no"], r["amount"], r["failures"]) for r in failed.collect()) == [
+        (1, "-5", ["amount_not_positive"]), (2, "5", ["date_invalid"])]
+
+
 def test_load_tables_writes_typed_and_quarantine(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="load-")
     counts = {r["table_name"]: r for r in load_tables(spark, odd_dir, out).collect()}
