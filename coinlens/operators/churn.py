@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,12 +76,15 @@ def churn_risk(
         return now.select("user_id", "last_date", F.lit(None).cast("double").alias("probability"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="left", weightCol="_weight",
-                           probabilityCol="_probability", regParam=1e-3),
+        LogisticRegression(featuresCol="_features", labelCol="left", weightCol="_weight", regParam=1e-3),
     ]).fit(past)
     past.unpersist()
-    scored = model.transform(now)
-    return scored.select("user_id", "last_date", vector_to_array("_probability")[1].alias("probability"))
+    # The logistic function as a plain expression: tasks get numbers, not the fitted model.
+    fitted = model.stages[-1]
+    margin = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray()):
+        margin = margin + F.col(name) * float(weight)
+    return now.select("user_id", "last_date", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def run_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
